@@ -10,7 +10,7 @@ from shoal.functions import names
 from shoal.functions import photons as P
 from shoal.functions.common import nan_to_null
 from shoal.operators.dedupe import distinct_photons, latest_release
-from shoal.operators.footprint import footprints
+from shoal.operators.footprint import GRANULE_FOOTPRINT_SQL, footprints
 from shoal.operators.quantiles import exact_percentiles
 from shoal.sources.tables import read_table
 
@@ -306,7 +306,7 @@ def summarize(products: DataFrame, granules: DataFrame) -> DataFrame:
     }).select(*SUMMARY_COLUMNS)
 
 
-SUMMARIZE_COLLECTION_SQL = "WITH " + _ALL + f""",
+SUMMARIZE_COLLECTION_SQL = "WITH " + _ALL + ",\nfp AS (" + GRANULE_FOOTPRINT_SQL + ")" + f""",
 s AS (
   SELECT granule, beam, count(*) AS total_photons,
          count_if(class_ph IN (0, 40) AND depth >= 0) AS subaqueous_photons,
@@ -329,6 +329,6 @@ SELECT granule, beam, {_digits(28, 2)} AS region,
             ELSE (({_digits(11, 2)} - 1) // 3 + 2) % 4 END AS season,
        total_photons, subaqueous_photons, sea_surface_photons, sea_surface_std, bathy_photons,
        bathy_mean_depth, bathy_min_depth, bathy_max_depth, bathy_std_depth, bathy_above_sea_surface,
-       bathy_below_sensor_depth, histogram
-FROM s
+       bathy_below_sensor_depth, histogram, fp.polygon, fp.begin_time, fp.end_time
+FROM s LEFT JOIN fp ON replace(substr(s.granule, 1, 36), 'ATL24', 'ATL03') || '.h5' = fp.granule
 """

@@ -57,3 +57,33 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that run its functions.
+
+    Arrow functions of the package are pickled by reference; workers started
+    outside the package's folder (a cluster's executors, or a driver started
+    elsewhere) need the package itself, so it is zipped once per application
+    and added with ``addPyFile`` (the same mechanism as ``--py-files``).
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, zip_path = tempfile.mkstemp(prefix="shoal-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    _SHIPPED.add(app)

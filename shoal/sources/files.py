@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoal.functions.common import base_name
-from shoal.session import local_path
+from shoal.session import local_path, ship_package
 
 CHECKSUM_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -55,6 +55,7 @@ def checksums(files: DataFrame) -> DataFrame:
 
     Files are spread over tasks by path; no file is ever loaded whole.
     """
+    ship_package(files.sparkSession)
     return files.select("path").repartition("path").mapInArrow(_hash_files, CHECKSUM_SCHEMA)
 
 
@@ -108,6 +109,7 @@ def write_sidecars(rewritten: DataFrame, directory: str) -> DataFrame:
                                               pa.array(sizes, pa.int64())],
                                              schema=pa.schema([("new_name", pa.string()),
                                                                ("size_bytes", pa.int64())]))
+    ship_package(rewritten.sparkSession)
     return rewritten.select("new_name", "text").mapInArrow(write, schema)
 
 
