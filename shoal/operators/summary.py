@@ -329,6 +329,7 @@ SELECT granule, beam, {_digits(28, 2)} AS region,
             ELSE (({_digits(11, 2)} - 1) // 3 + 2) % 4 END AS season,
        total_photons, subaqueous_photons, sea_surface_photons, sea_surface_std, bathy_photons,
        bathy_mean_depth, bathy_min_depth, bathy_max_depth, bathy_std_depth, bathy_above_sea_surface,
-       bathy_below_sensor_depth, histogram, fp.polygon, fp.begin_time, fp.end_time
-FROM s LEFT JOIN fp ON replace(substr(s.granule, 1, 36), 'ATL24', 'ATL03') || '.h5' = fp.granule
+       bathy_below_sensor_depth, histogram, polygon, begin_time, end_time
+FROM (SELECT s.*, fp.polygon, fp.begin_time, fp.end_time FROM s
+      LEFT JOIN fp ON replace(substr(s.granule, 1, 36), 'ATL24', 'ATL03') || '.h5' = fp.granule) s
 """

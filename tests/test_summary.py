@@ -28,7 +28,7 @@ def test_matches_oracle(spark, roots, scale, fn, sql, key):
 def test_beam_statistics(spark, roots, scale):
     root = roots[scale]
     df = summary.summarize(read_table(spark, root, "products"), read_table(spark, root, "granules"))
-    assert_same(df.drop("polygon", "begin_time", "end_time"), summary.SUMMARIZE_COLLECTION_SQL,
+    assert_same(df, summary.SUMMARIZE_COLLECTION_SQL,
                 root, ["granule", "beam"], rel=1e-9, abs_=1e-9)
 
 
