@@ -9,11 +9,13 @@ import time
 import duckdb
 import pytest
 
-os.environ["TZ"] = "UTC"
-time.tzset()
+from shoal.schemas import TABLES
+from shoal.session import get_session
 
-from shoal.schemas import TABLES  # noqa: E402
-from shoal.session import get_session  # noqa: E402
+
+def pytest_configure(config):
+    os.environ["TZ"] = "UTC"
+    time.tzset()
 
 
 def data_root() -> str:
