@@ -60,8 +60,9 @@ def checksums(files: DataFrame) -> DataFrame:
 
 
 def read_sidecars(spark: SparkSession, directory: str) -> DataFrame:
-    """Metadata sidecars (``*.iso.xml``) as (path, name, text)."""
-    docs = spark.read.option("wholetext", True).text(f"{directory.rstrip('/')}/*.iso.xml")
+    """Metadata sidecars (``*.iso.xml``) anywhere under ``directory`` as (path, name, text)."""
+    docs = spark.read.text(directory, wholetext=True, recursiveFileLookup=True,
+                           pathGlobFilter="*.iso.xml")
     return docs.select(F.col("_metadata.file_path").alias("path"),
                        F.col("_metadata.file_name").alias("name"), F.col("value").alias("text"))
 

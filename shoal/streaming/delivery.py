@@ -99,3 +99,28 @@ def delivery_stream(spark: SparkSession, root: str, state_dir: str | None = None
     responses = read_table(spark, root, "responses")
     run_delivery_stream(spark, root, responses, state_dir, limit, glob="objects.parquet")
     return delivery_result(spark, state_dir, responses)
+
+
+# The dry-run result (limit 0): every candidate, none sent.
+DELIVERY_STREAM_SQL = """
+WITH cur AS (
+  SELECT object_key, regexp_extract(object_key, '[^/]*$') AS name,
+         arg_max(size_bytes, (listed_at, last_modified, size_bytes)) AS size_bytes,
+         max(listed_at) AS listed_at
+  FROM objects GROUP BY object_key
+),
+d AS (SELECT name[1:-4] AS stem, object_key, size_bytes, listed_at FROM cur WHERE ends_with(name, '.h5')),
+s AS (SELECT name[1:-9] AS stem, object_key, size_bytes, listed_at FROM cur WHERE ends_with(name, '.iso.xml')),
+dd AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, arg_max(listed_at, object_key) AS listed_at FROM d GROUP BY stem),
+ss AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, arg_max(listed_at, object_key) AS listed_at FROM s GROUP BY stem),
+delivered AS (
+  SELECT DISTINCT CASE WHEN ends_with(g, '.h5') THEN g[1:-4] ELSE g END AS stem
+  FROM (SELECT TRY(decode(data)) AS text FROM responses) r,
+       LATERAL (SELECT text->>'$.granule' AS g, text->'$.response'->>'status' AS st)
+  WHERE coalesce(json_valid(text) AND json_type(text) = 'OBJECT', false) AND st = 'SUCCESS'
+)
+SELECT dd.stem, greatest(dd.listed_at, ss.listed_at) AS completed_at, dd.size_bytes AS data_size,
+       ss.size_bytes AS sidecar_size, false AS sent
+FROM dd JOIN ss USING (stem)
+WHERE dd.stem NOT IN (SELECT stem FROM delivered WHERE stem IS NOT NULL)
+"""
