@@ -35,7 +35,7 @@ def latest_release(products: DataFrame) -> DataFrame:
                 .withColumn("source", product_key("granule")))
     latest = releases.groupBy("source").agg(F.max("release").alias("release"))
     keep = releases.join(latest, ["source", "release"], "left_semi").select("granule")
-    return products.join(keep, "granule", "left_semi")
+    return products.join(sized_broadcast(keep), "granule", "left_semi")
 
 
 def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

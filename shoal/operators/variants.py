@@ -18,6 +18,7 @@ from shoal.functions import photons as P
 from shoal.functions.common import nan_to_null
 from shoal.operators.dedupe import distinct_photons
 from shoal.operators.models import ROUGHNESS_FACTOR
+from shoal.session import cut_lineage
 from shoal.sources.tables import read_table
 
 BASE_CELL_M = 10
@@ -112,6 +113,7 @@ def variant_grid(spark: SparkSession) -> DataFrame:
 
 def kd_variants(spark: SparkSession, root: str) -> DataFrame:
     """Kd and roughness variants of every distinct product photon."""
-    p = distinct_photons(read_table(spark, root, "products")).select(
-        *BEAM, "index_ph", "class_ph", "x_atc", "ortho_h", "surface_h")
+    # Read four times below (cells, two fits, the join back): checkpointed once.
+    p = cut_lineage(distinct_photons(read_table(spark, root, "products")).select(
+        *BEAM, "index_ph", "class_ph", "x_atc", "ortho_h", "surface_h"))
     return variants(p).select(*BEAM, "index_ph", "class_ph", "kd_variants", "roughness_variants")

@@ -17,13 +17,14 @@ from shoal.functions import photons as P
 from shoal.functions.common import nan_to_null
 from shoal.operators import classify as C
 from shoal.operators.catalog import pair_atmosphere_granules
-from shoal.operators.dedupe import distinct_photons
 from shoal.operators.enrich import DEFAULT_TOLERANCE_NS, apply_mask, asof_wind, mask_cells, \
     sample_raster
 from shoal.operators.models import fill_surface, segment_surface
 from shoal.operators.variants import variants
+from shoal.session import cut_lineage
 from shoal.sources.tables import read_table
 
+SEGMENT_KEY = ["granule", "beam", "index_seg"]
 EXPERIMENT_COLUMNS = [
     "granule", "beam", "index_ph", "atl09_granule", "class_ph", "confidence", "surface_h",
     "kd_variants", "roughness_variants", "viirs_kd", "met_u10m", "met_v10m", "wind_speed",
@@ -34,9 +35,12 @@ def experiment(photons: DataFrame, granules: DataFrame, wind_series: DataFrame,
                kd_raster: DataFrame, tolerance_ns: int = DEFAULT_TOLERANCE_NS,
                rule: C.DensityRule = C.DEFAULT_RULE) -> DataFrame:
     """One row per distinct photon inside the water mask with a usable height."""
-    usable = distinct_photons(photons).where(nan_to_null("geoid_corr_h").isNotNull())
-    masked = apply_mask(usable, mask_cells(kd_raster)).drop("cell_y", "cell_x")
-    labelled = C.apply_rule(masked, C.segment_layers(masked, rule), rule)
+    usable = photons.where(nan_to_null("geoid_corr_h").isNotNull())
+    masked = apply_mask(usable, mask_cells(kd_raster)).drop("cell_y", "cell_x") \
+        .repartition(*SEGMENT_KEY).dropDuplicates(SEGMENT_KEY + ["index_ph"])
+    # Checkpointed once, hash-partitioned by segment: the surface, the variants
+    # and the joins below all read it without recomputing the classification.
+    labelled = cut_lineage(C.apply_rule(masked, C.segment_layers(masked, rule), rule))
     medians = segment_surface(labelled, height="geoid_corr_h", dedupe=False)
     surfaced = fill_surface(labelled, medians).withColumn("ortho_h", F.col("geoid_corr_h"))
     with_variants = variants(surfaced)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.names import rename_release
+from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.models import NEXT_RELEASE_COLUMNS, next_release
 from shoal.plans.summarize import _exists
 from shoal.session import run_dir
@@ -35,8 +36,9 @@ def reprocess(products: DataFrame, out_dir: str, old: str = "001", new: str = "0
     if _exists(spark, photons_path):
         written = spark.read.schema(NEXT_RELEASE_DDL).parquet(photons_path) \
             .select("granule").distinct()
-        base = base.join(written.select(rename_release("granule", new, old).alias("granule")),
-                         "granule", "left_anti")
+        base = base.join(sized_broadcast(
+            written.select(rename_release("granule", new, old).alias("granule"))),
+            "granule", "left_anti")
     out, bad = next_release(base, old, new)
     write_by_beam(with_attributes(out), photons_path, dynamic=True)
     bad.withColumn("release", F.lit(new)).write.mode("append").parquet(report_path)

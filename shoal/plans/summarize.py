@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.summary import HISTOGRAM_BINS, SUMMARY_COLUMNS, summarize
 from shoal.session import run_dir
 from shoal.sources.tables import read_table
@@ -62,7 +63,8 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
         if reprocess_errors and _exists(spark, err_path):
             errs = spark.read.parquet(err_path).select("granule", "run_id").distinct()
             done = done.join(errs, ["granule", "run_id"], "left_anti")
-        todo = products.join(done.select("granule").distinct(), "granule", "left_anti")
+        todo = products.join(sized_broadcast(done.select("granule").distinct()), "granule",
+                             "left_anti")
     run_id = uuid.uuid4().hex
     rows = summarize(todo, granules).withColumn("run_id", F.lit(run_id))
     rows.write.mode("append").parquet(log_path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,3 +87,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(zip_path)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` into the shared checkpoint folder.
+
+    The result is read from files, so later branches of a plan do not
+    recompute ``df`` and a lost executor costs only a re-read; the physical
+    partitioning of ``df`` is kept, so joins and aggregations on its keys
+    still need no shuffle.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
