@@ -44,3 +44,39 @@ def test_undecodable_response_is_kept_invalid(spark):
     assert out[1].valid and out[1].status == "SUCCESS" and "é" in out[1].text
     assert out[2].text is None and not out[2].valid
     assert out[3].text == "[1, 2]" and not out[3].valid and out[3].status is None
+
+
+def test_ledger_snapshots_repeat_and_accumulate(spark, roots):
+    import tempfile
+
+    from shoal.operators import ledger as L
+    from shoal.plans import ledger as job
+    root, out = roots["sf0.01"], tempfile.mkdtemp(prefix="shoal-ledger-")
+    first = job.update_ledger(spark, root, out, use_job_states=False)
+    rows1 = sorted(tuple(r) for r in first.collect())
+    second = job.update_ledger(spark, root, out, use_job_states=False)
+    assert sorted(tuple(r) for r in second.collect()) == rows1
+    assert job._snapshots(spark, out) == [1, 2]
+    want = L.track_batch_jobs(spark, root)
+    assert sorted(r.granule for r in first.collect()) == sorted(r.granule for r in want.collect())
+
+
+def test_active_submission_is_pending(spark, roots):
+    import datetime as dt
+
+    from shoal import schemas
+    from shoal.plans import ledger as job
+    # Made-up campaign rows for the test: one granule resubmitted while its
+    # jobs still run, one finished without a result document.
+    t = dt.datetime(2025, 1, 1)
+    subs = spark.createDataFrame([
+        ("s1", "run_0", 0, "ATL03_a.h5", t), ("s1", "run_0", 1, "ATL03_b.h5", t),
+        ("s2", "run2_0", 0, "ATL03_a.h5", t + dt.timedelta(days=1))], schemas.SUBMISSIONS)
+    results = spark.createDataFrame([
+        ("run_0", 0, '{"status": true, "start": 1, "stop": 3, "output": "x"}')],
+        schemas.JOB_RESULTS)
+    states = spark.createDataFrame([
+        ("j1", "s1", "SUCCEEDED", t), ("j2", "s2", " running", t)], schemas.JOB_STATES)
+    got = {r.granule: r for r in job.ledger_with_pending(subs, results, states).collect()}
+    assert got["ATL03_a.h5"].status == "pending" and not got["ATL03_a.h5"].rerun
+    assert got["ATL03_b.h5"].status == "error" and got["ATL03_b.h5"].rerun
