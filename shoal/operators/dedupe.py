@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoal.functions.names import product_key
@@ -18,24 +18,27 @@ def distinct_photons(df: DataFrame) -> DataFrame:
     """One row per photon key.
 
     Rows equal in (granule, beam, index_ph) are copies, so any of them may be
-    kept.  The shuffle is on the full photon key: high cardinality, no hot
+    kept, and a filter on other columns may run before this (and reach the
+    scan) without changing the result.  The shuffle is on the full photon key: high cardinality, no hot
     partition even when one granule holds much of the data.
     """
     return df.dropDuplicates(PHOTON_KEY)
 
 
-def latest_release(products: DataFrame) -> DataFrame:
+def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame:
     """Product rows of the highest release of each source granule.
 
-    The release per source is found on the small (granule, release) set and
-    applied with a semi join, so photons themselves are never grouped by
-    source.
+    The release per source is found on the small (granule, release) set of
+    all rows and applied with a semi join, so photons themselves are never
+    grouped by source.  ``rows`` optionally keeps only some photon rows; it is
+    applied before the join so the Parquet scan can skip the others.
     """
     releases = (products.select("granule", "release").distinct()
                 .withColumn("source", product_key("granule")))
     latest = releases.groupBy("source").agg(F.max("release").alias("release"))
     keep = releases.join(latest, ["source", "release"], "left_semi").select("granule")
-    return products.join(sized_broadcast(keep), "granule", "left_semi")
+    kept = products if rows is None else products.where(rows)
+    return kept.join(sized_broadcast(keep), "granule", "left_semi")
 
 
 def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -112,8 +112,8 @@ def uncertainty_range_approx(spark: SparkSession, root: str) -> DataFrame:
     return approximate_uncertainty_ranges(read_table(spark, root, "products"))
 
 
-def _bathy_latest(products: DataFrame) -> DataFrame:
-    return distinct_photons(latest_release(products)).withColumn(
+def _bathy_latest(products: DataFrame, rows=None) -> DataFrame:
+    return distinct_photons(latest_release(products, rows)).withColumn(
         "depth", P.depth().cast("double"))
 
 
@@ -123,7 +123,7 @@ def depth_grid(products: DataFrame) -> DataFrame:
     Partial sums per (cell, source) come first, so the distinct-source count is
     a second small aggregation rather than a set per cell.
     """
-    b = _bathy_latest(products).where((F.col("class_ph") == 40) & (F.col("depth") >= 0))
+    b = _bathy_latest(products, F.col("class_ph") == 40).where(F.col("depth") >= 0)
     per = b.groupBy(P.cell_y().alias("cell_y"), P.cell_x().alias("cell_x"),
                     names.product_key("granule").alias("source")).agg(
         F.count("*").alias("n"), F.sum("depth").alias("s"),
@@ -211,7 +211,7 @@ def segment_profile(products: DataFrame) -> DataFrame:
 
     A segment spans 20 m of track, so the exact median holds a bounded set.
     """
-    b = _bathy_latest(products).where((F.col("class_ph") == 40) & F.col("depth").isNotNull())
+    b = _bathy_latest(products, F.col("class_ph") == 40).where(F.col("depth").isNotNull())
     return b.groupBy("granule", "beam", "index_seg").agg(
         F.count("*").alias("photons"), F.percentile("depth", 0.5).alias("median_depth"),
         F.min("depth").alias("min_depth"), F.max("depth").alias("max_depth"),
