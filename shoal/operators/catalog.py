@@ -451,3 +451,34 @@ SELECT granule, acquired,
        CAST((dayofyear(acquired) - 1) // 8 + 1 AS INT) AS period_no
 FROM d
 """
+
+
+def manifest_text_lines(spark: SparkSession, glob: str) -> DataFrame:
+    """Raw lines of manifest text files as (file, line_no, line).
+
+    Each file is read whole (manifests are small) and split into lines, so the
+    line numbers are exact; many files are read in parallel.
+    """
+    docs = spark.read.text(glob, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
+    lines = docs.select("file", F.posexplode(F.split(F.regexp_replace("text", "\r\n", "\n"),
+                                                     "\n")).alias("i", "line"))
+    return lines.select("file", (F.col("i") + 1).cast("int").alias("line_no"), "line")
+
+
+def eight_day_calendar(spark: SparkSession, first_year: int, last_year: int,
+                       name_pattern: str | None = None) -> DataFrame:
+    """Every 8-day composite period of the years: start, end, position in the year
+    and, with ``name_pattern`` (``{start}`` and ``{end}`` as yyyyDDD), its file name."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    starts = years.select("year", F.explode(F.sequence(
+        F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)),
+        F.expr("INTERVAL 8 DAYS"))).alias("period_start"))
+    out = starts.select("year", "period_start", period_end("period_start").alias("period_end"),
+                        period_no("period_start").alias("period_no"))
+    if name_pattern:
+        start, end = F.date_format("period_start", "yyyyDDD"), F.date_format("period_end", "yyyyDDD")
+        parts = name_pattern.replace("{start}", "\x00s\x00").replace("{end}", "\x00e\x00").split("\x00")
+        cols = [start if p == "s" else end if p == "e" else F.lit(p) for p in parts if p != ""]
+        out = out.withColumn("file_name", F.concat(*cols))
+    return out

@@ -176,3 +176,34 @@ SELECT submission_id,
        count_if(state IN ('SUBMITTED', 'PENDING', 'RUNNABLE', 'STARTING', 'RUNNING')) = 0 AS complete
 FROM latest GROUP BY submission_id
 """
+
+
+def read_result_files(spark: SparkSession, run_dir: str, batch: str) -> DataFrame:
+    """Result documents ``result{i}.json`` of one batch run as (batch, pos, body)."""
+    docs = spark.read.text(run_dir, wholetext=True, pathGlobFilter="result*.json")
+    pos = F.regexp_extract(F.col("_metadata.file_name"), r"^result([0-9]+)\.json$", 1)
+    return docs.select(F.lit(batch).alias("batch"), pos.cast("int").alias("pos"),
+                       F.col("value").alias("body")).where(F.col("pos").isNotNull())
+
+
+def ledger_merge(ledger: DataFrame, submitted: DataFrame, results: DataFrame) -> DataFrame:
+    """Upsert into a ledger: a new submission resets its granule to ``pending``
+    (with its batch and position), and a result overwrites the fields it
+    carries.  ``results`` holds ledger-shaped rows of the granules whose result
+    documents were read; rows still ``error`` afterwards are the reruns.
+    """
+    cols = ["granule", "submission_id", "batch", "pos", "status", "duration", "output",
+            "messages", "rerun"]
+    sub = submitted.select("granule", "submission_id", "batch", "pos").dropDuplicates(["granule"])
+    reset = sub.select("granule", "submission_id", "batch", F.col("pos").cast("int").alias("pos"),
+                       F.lit("pending").alias("status"), F.lit(None).cast("double").alias("duration"),
+                       F.lit(None).cast("string").alias("output"),
+                       F.array().cast("array<string>").alias("messages"),
+                       F.lit(False).alias("rerun"))
+    old = ledger.select(*cols).alias("o")
+    step = old.join(reset.alias("s"), "granule", "full_outer").select(
+        "granule", *[F.coalesce(F.col(f"s.{c}"), F.col(f"o.{c}")).alias(c) for c in cols[1:]])
+    new = results.select(*cols).alias("r")
+    merged = step.alias("m").join(new, "granule", "full_outer").select(
+        "granule", *[F.coalesce(F.col(f"r.{c}"), F.col(f"m.{c}")).alias(c) for c in cols[1:]])
+    return merged.withColumn("rerun", F.col("status") == "error")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.summary import HISTOGRAM_BINS, SUMMARY_COLUMNS, summarize
 from shoal.session import run_dir
+from shoal.sources.sinks import append_summary_csv
 from shoal.sources.tables import read_table
 
 
@@ -49,10 +50,12 @@ def current_summary(log: DataFrame) -> DataFrame:
 
 
 def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
-                        reprocess_errors: bool = False) -> dict:
+                        reprocess_errors: bool = False, csv_dir: str | None = None) -> dict:
     """Append the summary of not yet summarised granules to ``out_dir``.
 
-    Returns the paths of the summary log and the error table, and the run id.
+    With ``csv_dir`` the new rows are also appended there as CSV (floats to
+    three decimals, the histogram space-separated).  Returns the paths of the
+    summary log and the error table, and the run id.
     """
     spark = products.sparkSession
     log_path, err_path = f"{out_dir}/summary", f"{out_dir}/errors"
@@ -69,6 +72,8 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
     rows = summarize(todo, granules).withColumn("run_id", F.lit(run_id))
     rows.write.mode("append").parquet(log_path)
     written = spark.read.parquet(log_path).where(F.col("run_id") == run_id)
+    if csv_dir:
+        append_summary_csv(written.select(*SUMMARY_COLUMNS), csv_dir)
     summary_errors(written).withColumn("run_id", F.lit(run_id)) \
         .write.mode("append").parquet(err_path)
     return {"summary": log_path, "errors": err_path, "run_id": run_id}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal import schemas
 
@@ -18,3 +19,36 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
+
+
+def photon_scan(spark: SparkSession, root: str, granules: list[str] | None = None,
+                beams: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Chosen beams and columns of chosen granules of the photons table.
+
+    The granule and beam lists become Parquet filters (pushed to the scan, and
+    partition pruning when the table is partitioned by granule and beam); a
+    beam a granule lacks is simply absent.  The photon key is always kept.
+    """
+    df = read_table(spark, root, "photons")
+    if granules is not None:
+        df = df.where(F.col("granule").isin(list(granules)))
+    if beams is not None:
+        df = df.where(F.col("beam").isin(list(beams)))
+    if columns:
+        df = df.select(*dict.fromkeys(["granule", "beam", "index_ph", *columns]))
+    return df
+
+
+# Classes read from an earlier release: unclassified, sea floor, sea surface.
+PRODUCT_CLASSES = (0, 40, 41)
+
+
+def product_scan(spark: SparkSession, root: str, classes=PRODUCT_CLASSES,
+                 extra_columns: list[str] | None = None, release: str | None = None) -> DataFrame:
+    """Product photons of the given classes (pushed to the scan) with the two
+    index columns and any extra columns."""
+    df = read_table(spark, root, "products").where(F.col("class_ph").isin(list(classes)))
+    if release is not None:
+        df = df.where(F.col("release") == release)
+    keep = ["granule", "beam", "release", "index_ph", "index_seg", "class_ph", *(extra_columns or [])]
+    return df.select(*dict.fromkeys(keep))

@@ -121,3 +121,15 @@ def test_ingest_clean_and_quarantine_cover_every_photon(spark, roots, scale):
     assert quarantine.where("reason IS NULL").count() == 0
     again = ingest.ingest_photons(spark, root, out)
     assert again.count() == n_clean
+
+
+def test_summary_csv_rows(spark, roots):
+    root, out = roots["sf0.01"], fresh()
+    summarize.summarize_increment(read_table(spark, root, "products"),
+                                  read_table(spark, root, "granules"), out, csv_dir=f"{out}/csv")
+    rows = spark.read.option("header", True).csv(f"{out}/csv").collect()
+    assert len(rows) == spark.read.parquet(f"{out}/summary").count()
+    r = rows[0]
+    assert len(r.histogram.split(" ")) == 50
+    if r.bathy_mean_depth is not None:
+        assert len(r.bathy_mean_depth.split(".")[1]) == 3
