@@ -82,3 +82,12 @@ def update_ledger(spark: SparkSession, root: str, ledger_dir: str | None = None,
                                  read_table(spark, root, "job_results"), states)
     write_snapshot(ledger, ledger_dir)
     return latest_ledger(spark, ledger_dir)
+
+
+def track_batch_jobs(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
+    """Fold results into the ledger as a new snapshot and return that ledger.
+
+    Only submissions and result documents are read, so a granule without a
+    result is ``error`` and marked for rerun.
+    """
+    return update_ledger(spark, root, ledger_dir, use_job_states=False).drop("build")
