@@ -482,3 +482,18 @@ def eight_day_calendar(spark: SparkSession, first_year: int, last_year: int,
         cols = [start if p == "s" else end if p == "e" else F.lit(p) for p in parts if p != ""]
         out = out.withColumn("file_name", F.concat(*cols))
     return out
+
+
+def incremental_todo(listed: DataFrame, done: DataFrame, errors: DataFrame | None = None,
+                     reprocess: bool = False, key: str = "granule") -> DataFrame:
+    """Listed items not yet done.  With ``reprocess``, items that ended in error
+    are taken out of the done set first, so they are listed again.
+
+    ``done`` and ``errors`` hold one row per finished item (never photons), so
+    they are broadcast after a size check.
+    """
+    from shoal.operators.dedupe import sized_broadcast
+    finished = done.select(key).distinct()
+    if reprocess and errors is not None:
+        finished = finished.join(errors.select(key).distinct(), key, "left_anti")
+    return listed.join(sized_broadcast(finished), key, "left_anti")

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.operators.dedupe import sized_broadcast
+from shoal.operators.catalog import incremental_todo
 from shoal.operators.summary import HISTOGRAM_BINS, SUMMARY_COLUMNS, summarize
 from shoal.session import run_dir
 from shoal.sources.sinks import append_summary_csv
@@ -62,12 +62,13 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
     todo = products
     if _exists(spark, log_path):
         log = spark.read.parquet(log_path)
-        done = log.select("granule", "run_id").distinct()
+        # A granule counts as done by its latest run; errors of that run are
+        # summarised again when asked.
+        latest = log.groupBy("granule").agg(F.max("run_id").alias("run_id"))
+        errs = None
         if reprocess_errors and _exists(spark, err_path):
-            errs = spark.read.parquet(err_path).select("granule", "run_id").distinct()
-            done = done.join(errs, ["granule", "run_id"], "left_anti")
-        todo = products.join(sized_broadcast(done.select("granule").distinct()), "granule",
-                             "left_anti")
+            errs = spark.read.parquet(err_path).join(latest, ["granule", "run_id"], "left_semi")
+        todo = incremental_todo(products, latest, errs, reprocess_errors)
     run_id = uuid.uuid4().hex
     rows = summarize(todo, granules).withColumn("run_id", F.lit(run_id))
     rows.write.mode("append").parquet(log_path)

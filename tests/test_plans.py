@@ -133,3 +133,27 @@ def test_summary_csv_rows(spark, roots):
     assert len(r.histogram.split(" ")) == 50
     if r.bathy_mean_depth is not None:
         assert len(r.bathy_mean_depth.split(".")[1]) == 3
+
+
+def test_errors_are_summarised_again_only_when_asked(spark, roots):
+    root, out = roots["sf0.01"], fresh()
+    products = read_table(spark, root, "products")
+    granules = read_table(spark, root, "granules")
+    first = summarize.summarize_increment(products, granules, out)
+    g = products.select("granule").orderBy("granule").first().granule
+    # A made-up error entry for the test, as if that granule's run had failed a check.
+    spark.createDataFrame([(g, "gt1l", "made-up failure", first["run_id"])],
+                          "granule string, beam string, reason string, run_id string") \
+        .write.mode("append").parquet(f"{out}/errors")
+    summarize.summarize_increment(products, granules, out)
+    log = spark.read.parquet(f"{out}/summary")
+    assert log.select("run_id").distinct().count() == 1
+    summarize.summarize_increment(products, granules, out, reprocess_errors=True)
+    log = spark.read.parquet(f"{out}/summary")
+    runs = {r.granule: r.n for r in log.groupBy("granule").agg(
+        F.countDistinct("run_id").alias("n")).collect()}
+    assert runs[g] == 2 and all(n == 1 for k, n in runs.items() if k != g)
+    current = summarize.current_summary(spark.read.parquet(f"{out}/summary"))
+    assert current.count() == spark.read.parquet(f"{out}/summary").where(
+        f"granule <> '{g}'").select("granule", "beam").distinct().count() + \
+        current.where(f"granule = '{g}'").count()
