@@ -19,7 +19,7 @@ from shoal.operators import classify as C
 from shoal.operators.catalog import pair_atmosphere_granules
 from shoal.operators.enrich import DEFAULT_TOLERANCE_NS, apply_mask, asof_wind, mask_cells, \
     sample_raster
-from shoal.operators.models import fill_surface, segment_surface
+from shoal.operators.models import segment_surface, surface_by_segment
 from shoal.operators.variants import variants
 from shoal.session import cut_lineage
 from shoal.sources.tables import read_table
@@ -42,7 +42,9 @@ def experiment(photons: DataFrame, granules: DataFrame, wind_series: DataFrame,
     # and the joins below all read it without recomputing the classification.
     labelled = cut_lineage(C.apply_rule(masked, C.segment_layers(masked, rule), rule))
     medians = segment_surface(labelled, height="geoid_corr_h", dedupe=False)
-    surfaced = fill_surface(labelled, medians).withColumn("ortho_h", F.col("geoid_corr_h"))
+    surface = cut_lineage(surface_by_segment(labelled.select(*SEGMENT_KEY).distinct(), medians))
+    surfaced = labelled.join(surface, SEGMENT_KEY, "left").withColumn("ortho_h",
+                                                                      F.col("geoid_corr_h"))
     with_variants = variants(surfaced)
     with_raster = sample_raster(with_variants, kd_raster, P.utc_date_of_ns())
     pairs = pair_atmosphere_granules(granules)
