@@ -333,3 +333,70 @@ SELECT granule, beam, {_digits(28, 2)} AS region,
 FROM (SELECT s.*, fp.polygon, fp.begin_time, fp.end_time FROM s
       LEFT JOIN fp ON replace(substr(s.granule, 1, 36), 'ATL24', 'ATL03') || '.h5' = fp.granule) s
 """
+
+
+# --- depth histogram and uncertainty by depth ---------------------------------
+
+def depth_histogram_rows(products: DataFrame) -> DataFrame:
+    """50 one-metre bins of sea-floor depth per beam, one row per bin, zero-filled.
+
+    Bin i holds depths in [i, i + 1), the last bin [49, 50]; other depths are
+    dropped.  Counts are partial-aggregated per (beam, bin) before the
+    shuffle; the zero rows come from the small set of beams.
+    """
+    p = distinct_photons(products).withColumn("depth", P.depth().cast("double"))
+    d = F.col("depth")
+    binned = p.where((F.col("class_ph") == 40) & (d >= 0) & (d <= HISTOGRAM_BINS)).select(
+        "granule", "beam",
+        F.least(F.floor(d), F.lit(HISTOGRAM_BINS - 1)).cast("int").alias("bin"))
+    counts = binned.groupBy("granule", "beam", "bin").agg(F.count("*").alias("photons"))
+    beams = p.select("granule", "beam").distinct().select(
+        "granule", "beam", F.explode(F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1))).alias("bin"))
+    return beams.join(counts, ["granule", "beam", "bin"], "left").select(
+        "granule", "beam", "bin", F.coalesce("photons", F.lit(0)).cast("long").alias("photons"))
+
+
+def depth_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-floor depth histogram of every product beam."""
+    return depth_histogram_rows(read_table(spark, root, "products"))
+
+
+DEPTH_HISTOGRAM_SQL = "WITH " + _ALL + f""",
+beams AS (SELECT DISTINCT granule, beam FROM lpd),
+bins AS (SELECT granule, beam, CAST(b AS INT) AS bin FROM beams, range(0, {HISTOGRAM_BINS}) t(b)),
+c AS (
+  SELECT granule, beam, CAST(least(floor(depth), {HISTOGRAM_BINS - 1}) AS INT) AS bin, count(*) AS n
+  FROM lpd WHERE class_ph = 40 AND depth >= 0 AND depth <= {HISTOGRAM_BINS} GROUP BY ALL
+)
+SELECT bins.granule, bins.beam, bins.bin, CAST(coalesce(c.n, 0) AS BIGINT) AS photons
+FROM bins LEFT JOIN c USING (granule, beam, bin)
+"""
+
+
+def uncertainty_depth_profile(products: DataFrame) -> DataFrame:
+    """Uncertainty of sea-floor photons per one-metre depth bin over the collection.
+
+    Latest release per source; class-40 photons with a depth of at least 0 and
+    a vertical uncertainty (NaN left out).
+    """
+    b = _bathy_latest(products, F.col("class_ph") == 40).withColumns({
+        "tvu": nan_to_null("sigma_tvu").cast("double"),
+        "thu": nan_to_null("sigma_thu").cast("double")})
+    b = b.where((F.col("depth") >= 0) & F.col("tvu").isNotNull())
+    return b.groupBy(F.floor("depth").cast("int").alias("depth_bin")).agg(
+        F.count("*").alias("photons"), F.avg("tvu").alias("mean_tvu"),
+        F.max("tvu").alias("max_tvu"), F.avg("thu").alias("mean_thu"))
+
+
+def uncertainty_by_depth(spark: SparkSession, root: str) -> DataFrame:
+    """How vertical and horizontal uncertainty grow with sea-floor depth."""
+    return uncertainty_depth_profile(read_table(spark, root, "products"))
+
+
+UNCERTAINTY_BY_DEPTH_SQL = "WITH " + _LATEST + """
+SELECT CAST(floor(depth) AS INT) AS depth_bin, count(*) AS photons,
+       avg(CAST(sigma_tvu AS DOUBLE)) AS mean_tvu, max(CAST(sigma_tvu AS DOUBLE)) AS max_tvu,
+       avg(CASE WHEN isfinite(sigma_thu) THEN CAST(sigma_thu AS DOUBLE) END) AS mean_thu
+FROM lpd WHERE class_ph = 40 AND depth >= 0 AND isfinite(sigma_tvu)
+GROUP BY 1
+"""

@@ -15,6 +15,8 @@ CASES = [
     (summary.segment_depth_profile, summary.SEGMENT_DEPTH_PROFILE_SQL,
      ["granule", "beam", "index_seg"]),
     (summary.class_transitions, summary.CLASS_TRANSITIONS_SQL, ["old_class", "new_class"]),
+    (summary.depth_histogram, summary.DEPTH_HISTOGRAM_SQL, ["granule", "beam", "bin"]),
+    (summary.uncertainty_by_depth, summary.UNCERTAINTY_BY_DEPTH_SQL, ["depth_bin"]),
 ]
 
 
@@ -61,3 +63,17 @@ def test_histogram_edges(spark):
     assert r.bathy_above_sea_surface == 1 and r.bathy_below_sensor_depth == 1
     one = summary.beam_statistics(df.where("index_ph = 1")).collect()[0]
     assert one.bathy_std_depth is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_histogram_and_out_of_range_cover_bathymetry(spark, roots, scale):
+    root = roots[scale]
+    products = read_table(spark, root, "products")
+    rows = summary.summarize(products, read_table(spark, root, "granules")).collect()
+    depths = duck(root).execute("""
+        SELECT granule, beam, count(*) FROM (SELECT DISTINCT ON (granule, beam, index_ph) * FROM products)
+        WHERE class_ph = 40 AND isfinite(surface_h - ortho_h) GROUP BY ALL""").fetchall()
+    with_depth = {(g, b): n for g, b, n in depths}
+    for r in rows:
+        total = sum(r.histogram) + r.bathy_above_sea_surface + r.bathy_below_sensor_depth
+        assert total == with_depth.get((r.granule, r.beam), 0)
