@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.ledger import fold_results, rollup_states
-from shoal.plans.summarize import _exists
-from shoal.session import run_dir
+from shoal.session import path_exists, run_dir
 from shoal.sources.tables import read_table
 
 SNAPSHOT_PREFIX = "snapshot="
@@ -25,7 +24,7 @@ SNAPSHOT_PREFIX = "snapshot="
 
 def _snapshots(spark: SparkSession, ledger_dir: str) -> list[int]:
     """Numbers of the complete snapshots under ``ledger_dir``."""
-    if not _exists(spark, ledger_dir):
+    if not path_exists(spark, ledger_dir):
         return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(ledger_dir)

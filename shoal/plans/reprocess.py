@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from shoal.functions.names import rename_release
 from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.models import NEXT_RELEASE_COLUMNS, next_release
-from shoal.plans.summarize import _exists
-from shoal.session import run_dir
+from shoal.session import path_exists, run_dir
 from shoal.sources.sinks import with_attributes, write_by_beam
 from shoal.sources.tables import read_table
 
@@ -33,7 +32,7 @@ def reprocess(products: DataFrame, out_dir: str, old: str = "001", new: str = "0
     spark = products.sparkSession
     photons_path, report_path = f"{out_dir}/photons", f"{out_dir}/bad_picks"
     base = products.where(F.col("release") == old)
-    if _exists(spark, photons_path):
+    if path_exists(spark, photons_path):
         written = spark.read.schema(NEXT_RELEASE_DDL).parquet(photons_path) \
             .select("granule").distinct()
         base = base.join(sized_broadcast(

@@ -18,18 +18,11 @@ from pyspark.sql import functions as F
 
 from shoal.operators.catalog import incremental_todo
 from shoal.operators.summary import HISTOGRAM_BINS, SUMMARY_COLUMNS, summarize
-from shoal.session import run_dir
+from shoal.session import path_exists, run_dir
 from shoal.sources.sinks import append_summary_csv
 from shoal.sources.tables import read_table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
 def summary_errors(rows: DataFrame) -> DataFrame:
     """Beams whose summary row breaks an invariant: the histogram and the two
     out-of-range counts must not exceed the bathymetry photons, and the name
@@ -60,13 +53,13 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
     spark = products.sparkSession
     log_path, err_path = f"{out_dir}/summary", f"{out_dir}/errors"
     todo = products
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         log = spark.read.parquet(log_path)
         # A granule counts as done by its latest run; errors of that run are
         # summarised again when asked.
         latest = log.groupBy("granule").agg(F.max("run_id").alias("run_id"))
         errs = None
-        if reprocess_errors and _exists(spark, err_path):
+        if reprocess_errors and path_exists(spark, err_path):
             errs = spark.read.parquet(err_path).join(latest, ["granule", "run_id"], "left_semi")
         todo = incremental_todo(products, latest, errs, reprocess_errors)
     run_id = uuid.uuid4().hex

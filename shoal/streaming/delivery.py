@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from shoal import schemas
 from shoal.operators.delivery import candidates, notice_json, notices
-from shoal.plans.summarize import _exists
-from shoal.session import run_dir
+from shoal.session import path_exists, run_dir
 from shoal.sources.tables import read_table
 
 NOTICE_COLUMNS = ["stem", "version", "collection", "data_version", "file_names", "file_types",
@@ -28,7 +27,7 @@ NOTICE_COLUMNS = ["stem", "version", "collection", "data_version", "file_names",
 
 def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows of the batch-id partitioned table at ``path`` written by earlier batches."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
@@ -86,7 +85,7 @@ def delivery_result(spark: SparkSession, state_dir: str, responses: DataFrame) -
     pairs = candidates(inventory, responses)
     ledger = f"{state_dir}/ledger"
     sent = (spark.read.parquet(ledger).select("stem").distinct()
-            .withColumn("sent", F.lit(True))) if _exists(spark, ledger) else None
+            .withColumn("sent", F.lit(True))) if path_exists(spark, ledger) else None
     out = pairs if sent is None else pairs.join(sent, "stem", "left")
     sent_col = F.lit(False) if sent is None else F.coalesce("sent", F.lit(False))
     return out.select("stem", "completed_at", "data_size", "sidecar_size", sent_col.alias("sent"))
