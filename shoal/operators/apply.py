@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from shoal.functions.common import nan_to_null
 from shoal.operators.dedupe import distinct_photons, sized_broadcast
-from shoal.session import ship_package
+from shoal.session import cut_lineage, ship_package
 from shoal.sources.tables import read_table
 
 BEAM = ["granule", "beam"]
@@ -101,7 +101,9 @@ def per_beam_apply(photons: DataFrame, fn: BeamFunction, schema: T.StructType |
         p = p.select(*dict.fromkeys(PHOTON + columns))
     ordered = p.repartition(*BEAM).sortWithinPartitions(*PHOTON)
     raw = ordered.groupBy(*BEAM).applyInArrow(_wrap(fn, ordered_fields), out_schema)
-    raw = raw.persist()
+    # Read twice below (rows and per-beam status): checkpointed so the user
+    # function runs once, and a lost executor does not rerun it.
+    raw = cut_lineage(raw)
     status = raw.where(F.col("_status").isNotNull()).select(
         *BEAM, F.when(F.col("_status") != "ok", F.col("_status")).alias("error"))
     rows = raw.where(F.col("_status").isNull()).drop("_status")
