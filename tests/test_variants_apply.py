@@ -4,7 +4,6 @@ per-beam function runner, against brute-force computations."""
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from shoal.operators import apply, provenance, variants
