@@ -62,17 +62,27 @@ FROM photons
 def repeated_rows(photons: DataFrame) -> DataFrame:
     """Repeated photon rows per beam, and photons whose repeats are not exact copies.
 
-    Distinct whole rows are counted per photon first (map-side combined), so
-    the per-beam totals are sums over photons, never a beam held in one task.
+    One aggregation per photon key (map-side combined) counts its rows and
+    tells, column by column, whether its rows disagree: the smallest and
+    largest value differ, or some rows are null and others not.  The per-beam
+    totals are then sums over photons, never a beam held in one task.
     """
-    cols = [c for c in photons.columns]
-    per_row = photons.groupBy(*cols).agg(F.count("*").alias("copies"))
-    per_photon = per_row.groupBy("granule", "beam", "index_ph").agg(
-        F.sum("copies").alias("rows"), F.count("*").alias("variants"))
-    return per_photon.groupBy("granule", "beam").agg(
-        F.sum("rows").alias("rows"), F.count("*").alias("photons"),
-        (F.sum("rows") - F.count("*")).alias("repeated_rows"),
-        F.count_if(F.col("variants") > 1).alias("differing"))
+    key = ["granule", "beam", "index_ph"]
+    others = [c for c in photons.columns if c not in key]
+    aggs = [F.count("*").alias("rows")]
+    for c in others:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"),
+                 F.count(c).alias(f"_n_{c}")]
+    per_photon = photons.groupBy(*key).agg(*aggs)
+    differs = F.lit(False)
+    for c in others:
+        lo, hi, n = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(f"_n_{c}")
+        differs = differs | F.coalesce(lo != hi, F.lit(False)) | ((n > 0) & (n < F.col("rows")))
+    return per_photon.select("granule", "beam", "rows", differs.alias("_differs")) \
+        .groupBy("granule", "beam").agg(
+            F.sum("rows").alias("rows"), F.count("*").alias("photons"),
+            (F.sum("rows") - F.count("*")).alias("repeated_rows"),
+            F.count_if("_differs").alias("differing"))
 
 
 def duplicate_photon_report(spark: SparkSession, root: str) -> DataFrame:
