@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.names import product_key
@@ -37,8 +37,9 @@ def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame
     """
     releases = (products.select("granule", "release").distinct()
                 .withColumn("source", product_key("granule")))
-    latest = releases.groupBy("source").agg(F.max("release").alias("release"))
-    keep = releases.join(latest, ["source", "release"], "left_semi").select("granule")
+    newest = F.max("release").over(Window.partitionBy("source"))
+    keep = releases.withColumn("_newest", newest) \
+        .where(F.col("release") == F.col("_newest")).select("granule")
     kept = products if rows is None else products.where(rows)
     return kept.join(sized_broadcast(keep), "granule", "left_semi")
 
