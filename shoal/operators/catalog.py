@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions import names
+from shoal.functions import photons as P
 from shoal.functions.calendar import period_end, period_no, period_start
 from shoal.functions.common import base_name
 from shoal.sources.tables import read_table
@@ -431,7 +432,7 @@ FROM s
 
 
 def periods(granules: DataFrame) -> DataFrame:
-    day = F.to_date("start_utc")
+    day = P.utc_date("start_utc")
     return granules.where(F.col("short_name") == "ATL03").select(
         "granule", day.alias("acquired"), period_start(day).alias("period_start"),
         period_end(day).alias("period_end"), period_no(day).alias("period_no"))
