@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of stages no longer referenced are removed by Spark.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
