@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoal.operators import apply, provenance, variants
 from shoal.plans import kd_experiment
@@ -129,3 +130,22 @@ def test_failing_beam_is_isolated(spark, roots):
     assert out.loc[bad, "mean_h"].isna().all()
     assert out.loc[~bad, "error"].isna().all()
     assert out.loc[~bad, "mean_h"].notna().any()
+
+
+def test_kd_experiment_agrees_with_the_single_joins(spark, roots):
+    from shoal.operators import enrich
+    root = roots["sf0.01"]
+    got = kd_experiment.kd_experiment(spark, root).select(
+        "granule", "beam", "index_ph", "viirs_kd", "met_u10m", "met_v10m", "atl09_granule")
+    raster = enrich.raster_kd_join(spark, root).select(
+        "granule", "beam", "index_ph", F.col("viirs_kd").alias("r_kd"))
+    wind = enrich.wind_asof_join(spark, root).select(
+        "granule", "beam", "index_ph", F.col("met_u10m").alias("w_u"),
+        F.col("met_v10m").alias("w_v"), F.col("atl09_granule").alias("w_g"))
+    m = got.join(raster, ["granule", "beam", "index_ph"]).join(wind, ["granule", "beam", "index_ph"])
+    assert m.count() == got.count()
+    bad = m.where(~F.col("viirs_kd").eqNullSafe(F.col("r_kd"))
+                  | ~F.col("met_u10m").eqNullSafe(F.col("w_u"))
+                  | ~F.col("met_v10m").eqNullSafe(F.col("w_v"))
+                  | ~F.col("atl09_granule").eqNullSafe(F.col("w_g")))
+    assert bad.count() == 0
