@@ -73,13 +73,18 @@ latest AS (
          arg_max(pos, (submitted_at, submission_id, batch, pos)) AS pos
   FROM submissions GROUP BY granule
 ),
-res AS (SELECT DISTINCT ON (batch, pos) batch, pos, body FROM job_results),
+res AS (
+  SELECT batch, pos, CASE WHEN json_valid(body) THEN body END AS body
+  FROM (SELECT DISTINCT ON (batch, pos) batch, pos, body FROM job_results)
+),
 j AS (
   SELECT l.*, r.body,
-         r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
-           AND json_type(r.body, '$.status') = 'BOOLEAN'
-           AND json_type(r.body, '$.start') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-           AND json_type(r.body, '$.stop') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AS readable
+         coalesce(CASE WHEN r.body IS NOT NULL THEN
+                    json_type(r.body) = 'OBJECT'
+                    AND json_type(r.body, '$.status') = 'BOOLEAN'
+                    AND json_type(r.body, '$.start') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                    AND json_type(r.body, '$.stop') IN ('UBIGINT', 'BIGINT', 'DOUBLE') END,
+                  false) AS readable
   FROM latest l LEFT JOIN res r ON l.batch = r.batch AND l.pos = r.pos
 ),
 ledger AS (
