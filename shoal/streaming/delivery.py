@@ -1,14 +1,18 @@
 """Delivery notices from the product store listing, as a stream.
 
 Listing rows arrive in micro-batches.  Each batch is added to the stored
-inventory; candidates (a data file and its sidecar both stored, not yet
-delivered) are found over the whole inventory, so a pair whose two files
-arrive in different batches still pairs.  New candidates are ranked by
-(completed_at, stem) and notices are sent for the first ones, up to a limit
-over the whole run.  Each batch writes its inventory rows, notices, ledger
-rows and tally into folders named by its batch id with overwrite, so a batch
-replayed after a restart replaces its own output and sends nothing twice;
-only sent notices enter the ledger.
+inventory, which is partitioned by a hash bucket of the product stem.  Only
+stems listed in the batch can change state, so a batch reads just the
+inventory buckets it touches, pairs the data files and sidecars of its stems
+over all their listings (a pair whose two files arrive in different batches
+still pairs), and merges them with the backlog of candidates left unsent by
+the batch before.  Candidates (both files stored, not yet delivered, not yet
+sent) are ranked by (completed_at, stem) and notices are sent for the first
+ones, up to a limit over the whole run; the rest become the next backlog.
+Each batch writes its inventory rows, backlog, notices, ledger rows and tally
+into folders named by its batch id with overwrite, so a batch replayed after
+a restart replaces its own output and sends nothing twice; only sent notices
+enter the ledger.
 """
 
 from __future__ import annotations
@@ -17,12 +21,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal import schemas
-from shoal.operators.delivery import candidates, notice_json, notices
+from shoal.functions.common import base_name, strip_suffix
+from shoal.operators.dedupe import sized_broadcast
+from shoal.operators.delivery import DATA_SUFFIX, SIDECAR_SUFFIX, candidates, notice_json, \
+    notices
 from shoal.session import path_exists, run_dir
 from shoal.sources.tables import read_table
 
 NOTICE_COLUMNS = ["stem", "version", "collection", "data_version", "file_names", "file_types",
                   "file_uris", "file_sizes", "identifier", "submission_time"]
+# Hash buckets of the stored inventory; a batch reads only the buckets of its stems.
+INVENTORY_BUCKETS = 64
+
+
+def _stem(key: str | F.Column = "object_key") -> F.Column:
+    name = base_name(key)
+    return F.when(name.endswith(DATA_SUFFIX), strip_suffix(name, DATA_SUFFIX)) \
+        .when(name.endswith(SIDECAR_SUFFIX), strip_suffix(name, SIDECAR_SUFFIX)) \
+        .otherwise(name)
+
+
+def _bucket(stem: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(stem), F.lit(INVENTORY_BUCKETS)).cast("int")
 
 
 def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -37,17 +57,32 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, responses: Da
     """Handle one micro-batch of listing rows (idempotent per ``batch_id``)."""
     spark = batch.sparkSession
     part = f"batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(f"{state_dir}/inventory/{part}")
-    inventory = spark.read.parquet(f"{state_dir}/inventory") \
-        .where(F.col("batch_id") <= batch_id).drop("batch_id")
+    keyed = batch.withColumn("bucket", _bucket(_stem()))
+    keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/inventory/{part}")
+    written = spark.read.parquet(f"{state_dir}/inventory/{part}")
+    # At most INVENTORY_BUCKETS small integers come back to the driver.
+    touched = [r.bucket for r in written.select("bucket").distinct().collect()]
+    stems = written.select(_stem().alias("stem")).distinct()
+    inventory = (spark.read.parquet(f"{state_dir}/inventory")
+                 .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
+                 .join(sized_broadcast(stems), _stem() == stems.stem, "left_semi")
+                 .drop("batch_id", "bucket"))
+    fresh = candidates(inventory, responses)
+    backlog = f"{state_dir}/open/batch_id={batch_id - 1}"
+    if batch_id > 0 and path_exists(spark, backlog):
+        carried = spark.read.parquet(backlog).join(stems, "stem", "left_anti")
+        pool = fresh.unionByName(carried.select(*fresh.columns))
+    else:
+        pool = fresh
     ledger = _upto(spark, f"{state_dir}/ledger", batch_id)
     sent_before = 0 if ledger is None else ledger.count()
-    open_pairs = candidates(inventory, responses)
     if ledger is not None:
-        open_pairs = open_pairs.join(ledger.select("stem"), "stem", "left_anti")
+        pool = pool.join(ledger.select("stem"), "stem", "left_anti")
+    pool.write.mode("overwrite").parquet(f"{state_dir}/_pool/{part}")
+    pool = spark.read.parquet(f"{state_dir}/_pool/{part}")
     budget = max(0, limit - sent_before)
     # The delivery limit is the feature here: at most ``budget`` notices per run.
-    chosen = open_pairs.orderBy("completed_at", "stem").limit(budget)
+    chosen = pool.orderBy("completed_at", "stem").limit(budget)
     notes = notices(chosen, collection, version)
     notes = notes.withColumn("notice", notice_json(notes))
     ok = F.col("notice").isNotNull() & F.col("identifier").isNotNull()
@@ -56,6 +91,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, responses: Da
     sent.select("stem", "identifier", F.col("submission_time").alias("completed_at"),
                 F.lit(batch_id).alias("sent_in")) \
         .write.mode("overwrite").parquet(f"{state_dir}/ledger/{part}")
+    pool.join(sent.select("stem"), "stem", "left_anti").write.mode("overwrite") \
+        .parquet(f"{state_dir}/open/{part}")
     n_sent = sent.count()
     n_failed = notes.where(~ok).count()
     spark.createDataFrame([(batch_id, n_sent, n_failed)],
@@ -81,7 +118,7 @@ def run_delivery_stream(spark: SparkSession, source_dir: str, responses: DataFra
 
 def delivery_result(spark: SparkSession, state_dir: str, responses: DataFrame) -> DataFrame:
     """Every candidate of the whole inventory with whether its notice was sent."""
-    inventory = spark.read.parquet(f"{state_dir}/inventory").drop("batch_id")
+    inventory = spark.read.parquet(f"{state_dir}/inventory").drop("batch_id", "bucket")
     pairs = candidates(inventory, responses)
     ledger = f"{state_dir}/ledger"
     sent = (spark.read.parquet(ledger).select("stem").distinct()

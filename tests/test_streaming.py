@@ -100,3 +100,22 @@ def test_delivery_stream_dry_run_sends_nothing(spark, roots):
     rows = got.collect()
     assert {r.stem for r in rows} == want
     assert not any(r.sent for r in rows)
+
+
+def test_backlog_is_sent_when_the_limit_allows(spark, roots):
+    # Made-up store listing for the test: two complete pairs at once, then an
+    # unrelated file; a second run with a larger limit sends the backlog.
+    stems = [f"ATL24_2025030{i}_00010203_006_01_001_01" for i in range(1, 3)]
+    first = [(f"p/{s}{ext}", 5, t(0), t(1)) for s in stems for ext in (".h5", ".iso.xml")]
+    second = [("p/other.csv", 1, t(0), t(5))]
+    no_responses = read_table(spark, roots["sf0.01"], "responses").where("false")
+    src, state = fresh(), fresh()
+    _listing(spark, first, f"{src}/objects")
+    delivery.run_delivery_stream(spark, f"{src}/objects", no_responses, state, limit=1)
+    assert [r.stem for r in spark.read.parquet(f"{state}/ledger").collect()] == [stems[0]]
+    _listing(spark, second, f"{src}/objects")
+    delivery.run_delivery_stream(spark, f"{src}/objects", no_responses, state, limit=2)
+    sent = sorted(r.stem for r in spark.read.parquet(f"{state}/ledger").collect())
+    assert sent == stems
+    result = {r.stem: r.sent for r in delivery.delivery_result(spark, state, no_responses).collect()}
+    assert result == {stems[0]: True, stems[1]: True}
