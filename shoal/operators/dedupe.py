@@ -27,6 +27,18 @@ def distinct_photons(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(PHOTON_KEY)
 
 
+def distinct_by_segment(df: DataFrame) -> DataFrame:
+    """One row per photon key, hash-partitioned by 20 m segment.
+
+    Copies share their segment, so removing repeats within segments gives the
+    same rows as ``distinct_photons``; the segment partitioning then serves
+    the segment aggregations and joins that follow without another shuffle.
+    A segment spans 20 m of track, so no partition key is hot.
+    """
+    segment = ["granule", "beam", "index_seg"]
+    return df.repartition(*segment).dropDuplicates(segment + ["index_ph"])
+
+
 def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame:
     """Product rows of the highest release of each source granule.
 
