@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import struct
 import tempfile
 
 import pyarrow.parquet as pq
@@ -95,10 +96,16 @@ def test_geoparquet_files(spark, roots):
         path = f"{out}/{r.granule[:-3]}.parquet"
         with open(path, "rb") as f:
             assert hashlib.sha256(f.read()).hexdigest() == r.checksum
-        geo = json.loads(pq.read_schema(path).metadata[b"geo"])
+        geo = json.loads(pq.read_metadata(path).metadata[b"geo"])
         assert geo["primary_column"] == "geometry"
         assert geo["columns"]["geometry"]["encoding"] == "WKB"
         assert pq.read_metadata(path).num_rows == r.photons
+        table = pq.read_table(path, columns=["lon_ph", "lat_ph"])
+        lon, lat = table.column("lon_ph").to_pylist(), table.column("lat_ph").to_pylist()
+        assert geo["columns"]["geometry"]["bbox"] == [min(lon), min(lat), max(lon), max(lat)]
+        wkb = pq.read_table(path, columns=["geometry"]).column("geometry").to_pylist()
+        order, kind, x, y = struct.unpack("<BIdd", wkb[0])
+        assert (order, kind, x, y) == (1, 1, lon[0], lat[0])
 
 
 def test_geoparquet_refuses_empty(spark, roots):
