@@ -12,8 +12,6 @@ BEAM_KEY = ["granule", "beam"]
 
 # Dimension tables at most this many rows are broadcast; larger ones shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
-# A side whose planned size is at most this is broadcast without counting it.
-BROADCAST_PLAN_BYTES = 8 << 20
 
 
 def distinct_photons(df: DataFrame) -> DataFrame:
@@ -57,14 +55,9 @@ def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame
 
 
 def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it is proven small; otherwise leave it to shuffle.
+    """Broadcast ``df`` when a count proves it small; otherwise leave it to shuffle.
 
-    The planner's size of ``df`` comes first: without column statistics it
-    never shrinks through filters, aggregates or joins, so a small planned size
-    is a bound.  Only when it is larger is ``df`` counted.  Use on dimension
-    tables (catalog, cube, mask cells, per-beam tables), whose count is cheap.
+    Use on dimension tables (catalog, cube, mask cells, per-beam tables), whose
+    count is cheap.
     """
-    planned = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if planned <= BROADCAST_PLAN_BYTES:
-        return F.broadcast(df)
     return F.broadcast(df) if df.count() <= row_limit else df

@@ -23,19 +23,16 @@ SNAPSHOT_PREFIX = "snapshot="
 
 
 def _snapshots(spark: SparkSession, ledger_dir: str) -> list[int]:
-    """Numbers of the complete snapshots under ``ledger_dir``."""
+    """Numbers of the snapshots written under ``ledger_dir``.
+
+    A snapshot becomes visible only when its write job commits, so the
+    partition values of the folder are exactly the complete snapshots.
+    """
     if not path_exists(spark, ledger_dir):
         return []
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(ledger_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(done):
-            out.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(out)
+    # One row per snapshot: a handful of integers.
+    rows = spark.read.parquet(ledger_dir).select("snapshot").distinct().collect()
+    return sorted(int(r.snapshot) for r in rows)
 
 
 def ledger_with_pending(submissions: DataFrame, job_results: DataFrame,

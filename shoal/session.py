@@ -89,14 +89,14 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    import pyarrow.fs as pafs
+
     target = f"{shared_dir(spark)}/py-{app}-{uuid.uuid4().hex[:8]}/shoal.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
-    try:
-        out.write(bytearray(buf.getvalue()))
-    finally:
-        out.close()
+    fs, where = pafs.FileSystem.from_uri(target) if "://" in target else \
+        (pafs.LocalFileSystem(), local_path(target))
+    fs.create_dir(where.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(where) as out:
+        out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
 
@@ -117,7 +117,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the session can reach."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    """Whether a Parquet table has been written at ``path``."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).limit(0)
+        return True
+    except AnalysisException:
+        return False

@@ -1,6 +1,9 @@
 """Physical plan checks: the cube lookup broadcasts, scans read only the columns
 they need, filters reach the scan, and Python runs only where a job needs it."""
 
+import contextlib
+import io
+
 import pytest
 
 from shoal.operators import enrich, models, photons, summary, uncertainty
@@ -8,7 +11,10 @@ from shoal.sources import tables
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_cube_lookup_broadcasts(spark, roots):

@@ -1,6 +1,8 @@
 """Scans, readers, the 8-day calendar, ledger merge, projections and beam union."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -21,7 +23,10 @@ def test_photon_scan_prunes_and_filters(spark, roots):
         f"SELECT count(*) FROM photons WHERE granule = '{g}' AND beam IN ('gt1l', 'gt3r')"
     ).fetchone()[0]
     assert df.count() == want
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    plan = out.getvalue()
     assert "PushedFilters: [In(granule" in plan or "EqualTo(granule" in plan
 
 
