@@ -45,6 +45,8 @@ def requested_names(manifest_lines: DataFrame, validate: bool = False) -> DataFr
 
 
 def read_manifests(spark: SparkSession, root: str, validate: bool = False) -> DataFrame:
+    """Requested granule names from raw manifest lines: trimmed, without comments, blanks or
+    repeats."""
     return requested_names(read_table(spark, root, "manifest_lines"), validate)
 
 
@@ -82,6 +84,7 @@ def inventory(objects: DataFrame, prefix: str = DEFAULT_PREFIX,
 
 
 def object_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Stored objects at their latest listing, filtered on base-name prefix and suffix."""
     return inventory(read_table(spark, root, "objects"))
 
 
@@ -126,6 +129,8 @@ def pending(requested: DataFrame, objects: DataFrame, exclude_empty: bool = Fals
 
 
 def pending_granules(spark: SparkSession, root: str, exclude_empty: bool = False) -> DataFrame:
+    """Requested granules with no stored product (an empty marker counts as done unless
+    excluded)."""
     return pending(read_manifests(spark, root), read_table(spark, root, "objects"),
                    exclude_empty)
 
@@ -172,6 +177,7 @@ def backlog(requested: DataFrame, granules: DataFrame, objects: DataFrame) -> Da
 
 
 def backlog_report(spark: SparkSession, root: str) -> DataFrame:
+    """How many requested granules exist in the catalog, are processed, and remain."""
     return backlog(read_manifests(spark, root), read_table(spark, root, "granules"),
                    read_table(spark, root, "objects"))
 
@@ -207,6 +213,7 @@ def audit_outputs(granules: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def output_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Status of the expected release 1 product of every input granule: Empty, Missing or Valid."""
     return audit_outputs(read_table(spark, root, "granules"), read_table(spark, root, "objects"))
 
 
@@ -250,6 +257,8 @@ def resolve_names(wanted: DataFrame, granules: DataFrame) -> DataFrame:
 
 
 def validation_set(spark: SparkSession, root: str) -> DataFrame:
+    """Wanted validation granules resolved against the catalog, falling back to the second
+    version of a name."""
     return resolve_names(read_manifests(spark, root, validate=True),
                          read_table(spark, root, "granules"))
 
@@ -306,6 +315,7 @@ def plan_batches(granules: DataFrame, objects: DataFrame, limit: int = 100_000,
 
 
 def plan_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog granules without a product, capped per cycle and cut into named batches."""
     return plan_batches(read_table(spark, root, "granules"), read_table(spark, root, "objects"))
 
 
@@ -341,6 +351,7 @@ def pair_atmosphere_granules(granules: DataFrame) -> DataFrame:
 
 
 def pair_atmosphere(spark: SparkSession, root: str) -> DataFrame:
+    """Each input granule's atmosphere granule of the same cycle and track, if any."""
     return pair_atmosphere_granules(read_table(spark, root, "granules"))
 
 
@@ -368,6 +379,7 @@ def parse_names(granules: DataFrame) -> DataFrame:
 
 
 def granule_name_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Acquisition date, track, cycle, region, release and orbit parsed from every catalog name."""
     return parse_names(read_table(spark, root, "granules"))
 
 
@@ -394,6 +406,7 @@ def seasons(granules: DataFrame) -> DataFrame:
 
 
 def granule_season(spark: SparkSession, root: str) -> DataFrame:
+    """Season of every input granule in its own hemisphere."""
     return seasons(read_table(spark, root, "granules"))
 
 
@@ -415,6 +428,7 @@ def name_products(granules: DataFrame, release: int = 1, version: int = 1) -> Da
 
 
 def product_naming(spark: SparkSession, root: str) -> DataFrame:
+    """Product name, next-release name and source name of every input granule."""
     return name_products(read_table(spark, root, "granules"))
 
 
@@ -439,6 +453,7 @@ def periods(granules: DataFrame) -> DataFrame:
 
 
 def granule_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The 8-day composite period of every input granule's acquisition date."""
     return periods(read_table(spark, root, "granules"))
 
 

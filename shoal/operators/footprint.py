@@ -62,6 +62,8 @@ def footprints(granules: DataFrame, pad: float = DEFAULT_PAD) -> DataFrame:
 
 
 def granule_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Padded bounding ring and time span of every input granule, flagging bad and
+    antimeridian-crossing extents."""
     return footprints(read_table(spark, root, "granules"))
 
 

@@ -118,6 +118,7 @@ def count_statuses(ledger: DataFrame) -> DataFrame:
 
 
 def status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger granules per status (pending, empty, output, error), zeros included."""
     return count_statuses(fold_results(read_table(spark, root, "submissions"),
                                        read_table(spark, root, "job_results")))
 
@@ -139,6 +140,7 @@ def duration_stats(ledger: DataFrame) -> DataFrame:
 
 
 def job_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Run-time statistics of successful batch runs per software build."""
     return duration_stats(fold_results(read_table(spark, root, "submissions"),
                                        read_table(spark, root, "job_results")))
 
@@ -164,6 +166,7 @@ def rollup_states(job_states: DataFrame) -> DataFrame:
 
 
 def submission_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs per state for every batch submission, and whether the submission is complete."""
     return rollup_states(read_table(spark, root, "job_states"))
 
 

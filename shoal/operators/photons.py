@@ -24,6 +24,8 @@ def features(photons: DataFrame) -> DataFrame:
 
 
 def photon_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model inputs of every distinct input photon: GPS seconds, heights, position, quality and
+    spot."""
     return features(read_table(spark, root, "photons"))
 
 
@@ -37,6 +39,7 @@ FROM (SELECT DISTINCT ON (granule, beam, index_ph) * FROM photons)
 
 
 def photon_delta_time(spark: SparkSession, root: str) -> DataFrame:
+    """Product time of every distinct input photon: seconds since 2018-01-01."""
     return distinct_photons(read_table(spark, root, "photons")).select(
         "granule", "beam", "index_ph", P.delta_time().alias("delta_time"))
 
@@ -48,6 +51,7 @@ FROM photons
 
 
 def night_flag(spark: SparkSession, root: str, mask: int = P.NIGHT_MASK) -> DataFrame:
+    """Night flag of every distinct input photon from its processing flag bits."""
     return distinct_photons(read_table(spark, root, "photons")).select(
         "granule", "beam", "index_ph", P.night_flag("processing_flags", mask).alias("night_flag"))
 
@@ -86,6 +90,7 @@ def repeated_rows(photons: DataFrame) -> DataFrame:
 
 
 def duplicate_photon_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated photon rows per input beam, and photons whose repeats differ."""
     return repeated_rows(read_table(spark, root, "photons"))
 
 
@@ -118,6 +123,7 @@ def quality_counts(photons: DataFrame) -> DataFrame:
 
 
 def photon_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per input granule: photons, beams present and missing, and unusable rows by reason."""
     return quality_counts(read_table(spark, root, "photons"))
 
 
@@ -154,6 +160,7 @@ def metadata(granules: DataFrame, photons: DataFrame) -> DataFrame:
 
 
 def granule_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """One metadata row per input granule with photons: orbit fields, time span and beams."""
     return metadata(read_table(spark, root, "granules"), read_table(spark, root, "photons"))
 
 

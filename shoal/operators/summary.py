@@ -60,6 +60,8 @@ def depth_profile(products: DataFrame, subset: str = "subaqueous",
 
 def photon_depth(spark: SparkSession, root: str, subset: str = "subaqueous",
                  beam: str | None = None) -> DataFrame:
+    """Labelled along-track profile: product photons of a subset with their depth below the
+    surface."""
     return depth_profile(read_table(spark, root, "products"), subset, beam)
 
 
@@ -85,6 +87,7 @@ def uncertainty_ranges(products: DataFrame) -> DataFrame:
 
 
 def uncertainty_range(spark: SparkSession, root: str) -> DataFrame:
+    """Exact 1st and 99th percentiles of vertical uncertainty per product granule and beam."""
     return uncertainty_ranges(read_table(spark, root, "products"))
 
 
@@ -109,6 +112,7 @@ def approximate_uncertainty_ranges(products: DataFrame, accuracy: int = 10_000)
 
 
 def uncertainty_range_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 1st and 99th percentiles of vertical uncertainty per product granule and beam."""
     return approximate_uncertainty_ranges(read_table(spark, root, "products"))
 
 
@@ -135,6 +139,8 @@ def depth_grid(products: DataFrame) -> DataFrame:
 
 
 def bathymetry_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-floor photon counts and depth statistics per 1/24-degree cell over the latest
+    releases."""
     return depth_grid(read_table(spark, root, "products"))
 
 
@@ -163,6 +169,7 @@ def seasonal_depths(products: DataFrame) -> DataFrame:
 
 
 def seasonal_depth_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-floor photons and mean depth per region and season over the latest releases."""
     return seasonal_depths(read_table(spark, root, "products"))
 
 
@@ -196,6 +203,7 @@ def night_day(products: DataFrame) -> DataFrame:
 
 
 def night_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-floor returns by day and by night per region over the latest releases."""
     return night_day(read_table(spark, root, "products"))
 
 
@@ -219,6 +227,7 @@ def segment_profile(products: DataFrame) -> DataFrame:
 
 
 def segment_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Median, range and mid-point of sea-floor depth per 20 m segment of every product beam."""
     return segment_profile(read_table(spark, root, "products"))
 
 
@@ -244,6 +253,7 @@ def transitions(products: DataFrame, old: str = "001", new: str = "002") -> Data
 
 
 def class_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How photon classes changed between release 001 and release 002 of the same granules."""
     return transitions(read_table(spark, root, "products"))
 
 

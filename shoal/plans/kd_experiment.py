@@ -59,5 +59,7 @@ def unpaired_granules(granules: DataFrame) -> DataFrame:
 
 
 def kd_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Turbidity experiment over every masked photon: Kd and roughness variants beside raster
+    Kd and wind."""
     return experiment(*[read_table(spark, root, name) for name in
                         ("photons", "granules", "wind_series", "kd_raster")])
