@@ -54,10 +54,15 @@ def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame
     return kept.join(sized_broadcast(keep), "granule", "left_semi")
 
 
-def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                    cache: bool = True) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; otherwise leave it to shuffle.
 
     Use on dimension tables (catalog, cube, mask cells, per-beam tables), whose
-    count is cheap.
+    count is cheap.  ``df`` is cached while it is counted, so the join that
+    follows reuses the counted rows instead of computing them again; callers
+    that run once per micro-batch of a long stream pass ``cache=False``.
     """
+    if cache:
+        df = df.persist()
     return F.broadcast(df) if df.count() <= row_limit else df

@@ -65,7 +65,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, responses: Da
     stems = written.select(_stem().alias("stem")).distinct()
     inventory = (spark.read.parquet(f"{state_dir}/inventory")
                  .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
-                 .join(sized_broadcast(stems), _stem() == stems.stem, "left_semi")
+                 .join(sized_broadcast(stems, cache=False), _stem() == stems.stem, "left_semi")
                  .drop("batch_id", "bucket"))
     fresh = candidates(inventory, responses)
     backlog = f"{state_dir}/open/batch_id={batch_id - 1}"
