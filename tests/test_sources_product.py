@@ -96,3 +96,31 @@ def test_projection_and_union(spark, roots):
     u = product.beam_union([r3.where("beam = 'gt1l'"), r3.where("beam <> 'gt1l'").drop("kd")],
                            {"release": "003"})
     assert u.count() == r3.count() and "request" in u.columns
+
+
+def test_calendar_agrees_with_granule_periods(spark, roots):
+    periods = catalog.granule_periods(spark, roots["sf0.01"]).collect()
+    years = {r.acquired.year for r in periods}
+    cal = {(r.period_start, r.period_end, r.period_no)
+           for r in catalog.eight_day_calendar(spark, min(years), max(years)).collect()}
+    assert all((r.period_start, r.period_end, r.period_no) in cal for r in periods)
+    assert all(r.period_start <= r.acquired <= r.period_end for r in periods)
+
+
+def test_incremental_todo(spark):
+    # Made-up granule names for the test.
+    listed = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "granule string")
+    done = spark.createDataFrame([("a",), ("b",), ("b",)], "granule string")
+    errors = spark.createDataFrame([("b",)], "granule string")
+    plain = {r.granule for r in catalog.incremental_todo(listed, done, errors).collect()}
+    again = {r.granule for r in catalog.incremental_todo(listed, done, errors, True).collect()}
+    assert plain == {"c", "d"} and again == {"b", "c", "d"}
+
+
+def test_product_scan_by_release(spark, roots):
+    root = roots["sf0.01"]
+    df = tables.product_scan(spark, root, release="002")
+    want = duck(root).execute(
+        "SELECT count(*) FROM products WHERE release = '002' AND class_ph IN (0, 40, 41)")
+    assert df.count() == want.fetchone()[0]
+    assert {r.release for r in df.select("release").distinct().collect()} <= {"002"}
