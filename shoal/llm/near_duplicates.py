@@ -211,6 +211,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every group of near duplicates, in one row.
+
+    The rows that go are looked up, as they are fewer than those that stay.
+    """
+    groups = keep(near_duplicates(docs, words, percent).where("doc_id is not null"), "groups")
+    dropped = keep(groups.where("not kept").select("doc_id").distinct(), "dropped")
+    twice = keep(groups.where("kept").groupBy("doc_id").count().where("count > 1")
+                 .select("doc_id"), "repeated")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    once = left.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(twice, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share four fifths of their distinct word pairs and
     keep the first of every group."""
