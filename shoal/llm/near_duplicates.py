@@ -16,8 +16,10 @@ from shoal.llm.components import components
 
 COORDINATES = 128
 TREES = 12
-SMALL_NODE = 24
-MAX_DEPTH = 14
+SMALL_NODE = 40
+BLOCK = 256
+MORE_LEVELS = 3
+MAX_DEPTH = 12
 # Of 128 one-bit MinHashes, a pair of similarity s differs in (1 - s) * 64 on average.
 # At 0.8 that is 12.8 with a deviation of 3.4; this many are all but never exceeded.
 MAX_BITS = 30
@@ -111,7 +113,8 @@ def close(left: str, right: str):
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
-    pairs = keep(pairs.distinct(), "pairs")
+    pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                 .distinct(), "pairs")
     wanted = keep(pairs.select("a").union(pairs.select("b")).distinct(), "pair-ids")
     # Only texts that stand in a pair are moved; Spark broadcasts the ids when they are few.
     texts = keep(docs.select(F.col("doc_id").cast("long").alias("a"), "text")
@@ -134,48 +137,98 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 .select("a", "b"), "confirmed")
 
 
+def linked_members(versus: DataFrame, members: DataFrame, texts: DataFrame, words: int,
+                   percent: int) -> DataFrame:
+    """Links (a, b) between documents and the components they may belong to.
+
+    ``versus`` holds (rep, top): a document and a component to compare it with in
+    full; ``members`` holds (rep, top) for the components.  Both sides are dealt
+    into blocks, so that a task holds about ``BLOCK`` texts of each.  One link per
+    document and block comes back, which is all a component needs.
+    """
+    def dealt(side: DataFrame, mine: str, other: str, sizes: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("rep"), F.col(mine))
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return side.join(sizes, "top").select("top", block.alias(mine), "rep", every.alias(other))
+
+    parts = F.ceil(F.count("*") / BLOCK)
+    sizes = versus.groupBy("top").agg(parts.alias("left")).join(
+        members.groupBy("top").agg(parts.alias("right")), "top")
+    columns = ["top", "left", "right", "rep", "side"]
+    both = dealt(versus, "left", "right", sizes).withColumn("side", F.lit(0)).select(columns).union(
+        dealt(members, "right", "left", sizes).withColumn("side", F.lit(1)).select(columns))
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides: list[list] = [[], []]
+        for side, rep, text in zip(*(table[c].to_pylist() for c in ("side", "rep", "text"))):
+            sides[side].append((rep, shingle_set(text, words)))
+        found = {}
+        if all(sides):
+            size = np.array([len(x) for _, x in sides[0]])
+            whole, starts = np.concatenate([x for _, x in sides[0]]), np.cumsum(size) - size
+            for rep, y in sides[1]:
+                at = np.minimum(np.searchsorted(y, whole), len(y) - 1)
+                both = np.add.reduceat((y[at] == whole).astype(np.int64), starts)
+                for k in np.flatnonzero(100 * both >= percent * (size + len(y) - both)):
+                    found.setdefault(sides[0][k][0], rep)
+        return pa.table({"a": pa.array(found.keys(), pa.int64()),
+                         "b": pa.array(found.values(), pa.int64())})
+
+    rows = both.join(texts.select(F.col("doc_id").alias("rep"), "text"), "rep")
+    return keep(rows.groupBy("top", "left", "right").applyInArrow(compare, "a long, b long"),
+                "linked")
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all sets of ``percent`` similarity into their components.
 
     ``sets`` holds one row per distinct set.  Documents branch down ``TREES``
     independent trees.  The first levels can't have small nodes, so counting
     starts where unrelated documents have mostly parted.  In a small node all
-    pairs are compared.  In a large one everybody is compared with its smallest
-    member; what that does not join into one component branches on, level by
-    level, and is compared exhaustively at the last.
+    pairs are compared.  In a large one everybody is compared with a pivot.
+    Where that joins half of the node or more into one component, the others are
+    compared with that whole component and then go on among themselves; other
+    large nodes branch on, ``MORE_LEVELS`` at a time.
     """
     sets = sets.select(F.col("doc_id").alias("rep"), "minhash", "b0", "b1")
     depth = max(2, math.ceil(math.log10(max(10, sets.count())) * 0.6))
     rows, links = grow(sets.withColumn("home", F.col("rep")), range(depth)), None
     while True:
         rows = keep(rows, "nodes")
-        nodes = rows.groupBy("node").agg(
-            F.count("*").alias("n"), F.min(F.struct("rep", "b0", "b1")).alias("least"),
-            F.min("home").alias("low"), F.max("home").alias("high"))
-        rows = keep(rows.join(nodes.where("low < high").drop("low", "high"), "node"), "shared")
+        # Four draws per level, so that a document meets few different pivots.
+        draw = F.xxhash64("rep", F.pmod("node", F.lit(4)), F.lit(depth)).alias("draw")
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(
+            F.struct(draw, "rep", "home", "b0", "b1")).alias("pivot"))
+        rows = keep(rows.join(nodes.where("n > 1"), "node"), "shared")
         is_small = (F.col("n") <= SMALL_NODE) | F.lit(depth >= MAX_DEPTH)
-        small, large = rows.where(is_small).drop("n", "least"), rows.where(~is_small)
+        small, large = rows.where(is_small).drop("n", "pivot"), rows.where(~is_small)
         pairs = small.alias("x").join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (
             F.col("x.rep") < F.col("y.rep")) & (F.col("x.home") != F.col("y.home"))
             & close("x", "y")).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-        stars = large.alias("x").where((F.col("rep") > F.col("least.rep")) & close("x", "least")) \
-            .select(F.col("least.rep").alias("a"), F.col("rep").alias("b"))
+        stars = large.alias("x").where((F.col("home") != F.col("pivot.home")) & close("x", "pivot")) \
+            .select(F.col("pivot.rep").alias("a"), F.col("rep").alias("b"))
         found = confirmed(pairs.union(stars), docs, words, percent)
-        links = found if links is None else links.union(found)
+        links = found if links is None else keep(links.union(found), "links")
         if large.isEmpty():
             return links
         joined = components(links).select(F.col("id").alias("rep"), "component")
-        rest = keep(large.select("node", "rep").join(joined, "rep", "left").select(
-            "node", "rep", F.coalesce("component", "rep").alias("home")), "large")
-        split = rest.groupBy("node").agg(F.min("home").alias("low"), F.max("home").alias("high")) \
-            .where("low < high").select("node")
-        rest = keep(rest.join(split, "node"), "large")
+        rest = keep(large.select("node", "n", "rep", "b0", "b1").join(joined, "rep", "left").withColumn(
+            "home", F.coalesce("component", "rep")).drop("component"), "large")
+        homes = rest.groupBy("node", "home").agg(F.count("*").alias("c"))
+        tops = homes.groupBy("node").agg(F.max(F.struct("c", F.col("home").alias("top"))).alias("m"))
+        rest = keep(rest.join(tops.select("node", "m.*"), "node").where("c < n"), "large")
         left = rest.select("rep").distinct()
         sets = keep(sets.join(left, "rep", "left_semi"), "sets")
         docs = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
             left.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "texts")
-        rows = grow(rest.join(sets, "rep"), range(depth, depth + 1))
-        depth += 1
+        ruled = rest.where("2 * c >= n")
+        versus = keep(ruled.where("home != top").select("rep", "top").distinct(), "versus")
+        members = ruled.where("home = top").select("rep", "top").distinct()
+        links = links.union(linked_members(versus, members, docs, words, percent))
+        further = rest.where("2 * c < n").select("node", "rep", "home").join(sets, "rep")
+        rows = ruled.where("home != top").select("node", "rep", "home", "b0", "b1").union(
+            grow(further, range(depth, depth + MORE_LEVELS)))
+        depth += MORE_LEVELS
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
