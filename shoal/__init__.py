@@ -15,4 +15,6 @@ Modules:
   streaming   Structured Streaming jobs for delivery notices and responses.
 """
 
+__version__ = "0.2.0"
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

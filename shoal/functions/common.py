@@ -40,3 +40,15 @@ def strip_suffix(c: Column, suffix: str) -> Column:
     """``c`` without a trailing ``suffix``; unchanged when it does not end so."""
     return F.when(c.endswith(suffix),
                   c.substr(F.lit(1), F.length(c) - len(suffix))).otherwise(c)
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether ``text`` is one JSON object and nothing else.
+
+    Spark's parsers stop after the first value.  Text behind it would add an
+    element to a list, or end the object that is put around it.
+    """
+    text = col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & inside, F.lit(False))

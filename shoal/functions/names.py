@@ -93,6 +93,6 @@ def release_of(product: str | Column) -> Column:
 
 
 def rename_release(product: str | Column, old: str, new: str) -> Column:
-    """Swap a trailing ``_{old}_VV.h5`` release tag for ``_{new}_VV.h5``."""
+    """Swap a trailing ``_{old}_01.h5`` release tag for ``_{new}_01.h5``."""
     product = col(product)
-    return F.regexp_replace(product, f"_{old}_([0-9]{{2}})\\.h5$", f"_{new}_$1.h5")
+    return F.regexp_replace(product, f"_{old}_01\\.h5$", f"_{new}_01.h5")

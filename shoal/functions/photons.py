@@ -55,26 +55,26 @@ NS_PER_DAY = 86_400 * 1_000_000_000
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 
-def _floor_div(c: Column, d: int) -> Column:
+def floor_div(c: Column, d: int) -> Column:
     """Exact integer floor division of a long column by a positive constant."""
     return F.call_function("div", c - F.pmod(c, F.lit(d)), F.lit(d))
 
 
 def utc_date_of_ns(time_ns: str | Column = "time_ns") -> Column:
     """UTC calendar date of a Unix nanosecond time, whatever the session time zone."""
-    return F.date_from_unix_date(_floor_div(col(time_ns).cast("long"), NS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(col(time_ns).cast("long"), NS_PER_DAY).cast("int"))
 
 
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(_floor_div(F.unix_micros(col(ts)), MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_iso(ts: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffffZ`` text of a timestamp in UTC, whatever the
     session time zone."""
     us = F.unix_micros(col(ts))
-    days = _floor_div(us, MICROS_PER_DAY)
+    days = floor_div(us, MICROS_PER_DAY)
     rem = us - days * MICROS_PER_DAY
     return F.format_string(
         "%sT%02d:%02d:%02d.%06dZ",

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.names import product_key
+from shoal.session import cut_lineage
 
 PHOTON_KEY = ["granule", "beam", "index_ph"]
 BEAM_KEY = ["granule", "beam"]
 
-# Dimension tables at most this many rows are broadcast; larger ones shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimension tables up to this size are broadcast; larger ones shuffle.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def distinct_photons(df: DataFrame) -> DataFrame:
@@ -54,15 +55,14 @@ def latest_release(products: DataFrame, rows: Column | None = None) -> DataFrame
     return kept.join(sized_broadcast(keep), "granule", "left_semi")
 
 
-def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
-                    cache: bool = True) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave it to shuffle.
+def sized_broadcast(df: DataFrame, byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its measured size is small; otherwise leave it to shuffle.
 
-    Use on dimension tables (catalog, cube, mask cells, per-beam tables), whose
-    count is cheap.  ``df`` is cached while it is counted, so the join that
-    follows reuses the counted rows instead of computing them again; callers
-    that run once per micro-batch of a long stream pass ``cache=False``.
+    Use on dimension tables (catalog, cube, mask cells, per-beam tables).  The
+    side is checkpointed, so it is computed once and nothing stays cached for
+    later queries.  Its size is that of its rows as JSON text, which is more
+    than they take in memory.
     """
-    if cache:
-        df = df.persist()
-    return F.broadcast(df) if df.count() <= row_limit else df
+    df = cut_lineage(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= byte_limit else df

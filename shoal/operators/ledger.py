@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoal.functions.common import is_json_object
 from shoal.sources.tables import read_table
 
 STATUSES = ["pending", "empty", "output", "error"]
@@ -42,7 +43,7 @@ def fold_results(submissions: DataFrame, job_results: DataFrame) -> DataFrame:
                    .alias("s"))
               .select("granule", "s.submission_id", "s.batch", "s.pos"))
     results = (job_results.dropDuplicates(["batch", "pos"])
-               .select("batch", "pos", F.json_object_keys("body").isNotNull().alias("is_object"),
+               .select("batch", "pos", is_json_object("body").alias("is_object"),
                        parse_result("body").alias("r")))
     joined = latest.join(results, ["batch", "pos"], "left")
     readable = (F.coalesce(F.col("is_object"), F.lit(False)) & F.col("r.status").isNotNull()

@@ -20,17 +20,15 @@ from shoal.sources.tables import read_table
 DEFAULT_RELEASE = 3
 DEFAULT_VERSION = 1
 
-# The six software version fields recorded with every product.
-VERSION_FIELDS = ("engine_version", "engine_build", "engine_environment",
-                  "plugin_version", "plugin_build", "algorithm_info")
 
 
-def default_versions() -> dict:
-    import pyspark
+def software_versions(spark: SparkSession) -> dict:
+    """What makes a product of this library repeatable."""
+    from shoal import __version__
+    from shoal.operators.classify import DEFAULT_RULE
 
-    return {"engine_version": pyspark.__version__, "engine_build": "pyspark",
-            "engine_environment": "spark", "plugin_version": "0.1.0",
-            "plugin_build": "shoal", "algorithm_info": "density-rule classifier"}
+    return {"spark": spark.version, "shoal": __version__, "classifier": "photon density rule",
+            "classifier_parameters": vars(DEFAULT_RULE)}
 
 
 def _uuid5_like(seed: F.Column) -> F.Column:
@@ -49,11 +47,8 @@ def provenance_rows(granules: DataFrame, request: dict, versions: dict, created_
 
     ``release`` 3 is stored as '03' and the version ID as '003'.
     """
-    missing = [f for f in VERSION_FIELDS if f not in versions]
-    if missing:
-        raise ValueError(f"missing version fields: {missing}")
     product = names.product_name("granule", release, version)
-    software = F.to_json(F.struct(*[F.lit(str(versions[f])).alias(f) for f in VERSION_FIELDS]))
+    software = F.lit(json.dumps(versions, sort_keys=True))
     rel2, rel3 = f"{release:02d}", f"{release:03d}"
     atl03 = granules.where(F.col("short_name") == "ATL03").dropDuplicates(["granule"])
     return atl03.select(
@@ -77,4 +72,4 @@ def provenance(spark: SparkSession, root: str, created_at: str = "2025-01-01T00:
     request = request or {"release": f"{DEFAULT_RELEASE:03d}", "classifier": vars(DEFAULT_RULE),
                           "refraction": {"n_air": N_AIR, "n_water": N_WATER}}
     return provenance_rows(read_table(spark, root, "granules"), request,
-                           versions or default_versions(), created_at)
+                           versions or software_versions(spark), created_at)

@@ -11,7 +11,6 @@ replace the old ones in the current view).
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,17 +51,19 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
     """
     spark = products.sparkSession
     log_path, err_path = f"{out_dir}/summary", f"{out_dir}/errors"
-    todo = products
+    todo, run = products, 0
     if path_exists(spark, log_path):
         log = spark.read.parquet(log_path)
         # A granule counts as done by its latest run; errors of that run are
         # summarised again when asked.
+        run = int(log.agg(F.max("run_id")).first()[0] or 0) + 1
         latest = log.groupBy("granule").agg(F.max("run_id").alias("run_id"))
         errs = None
         if reprocess_errors and path_exists(spark, err_path):
             errs = spark.read.parquet(err_path).join(latest, ["granule", "run_id"], "left_semi")
         todo = incremental_todo(products, latest, errs, reprocess_errors)
-    run_id = uuid.uuid4().hex
+    # Numbers of equal length sort as text, so the greatest is the newest run.
+    run_id = f"{run:012d}"
     rows = summarize(todo, granules).withColumn("run_id", F.lit(run_id))
     rows.write.mode("append").parquet(log_path)
     written = spark.read.parquet(log_path).where(F.col("run_id") == run_id)

@@ -116,3 +116,31 @@ def write_sidecars(rewritten: DataFrame, directory: str) -> DataFrame:
 
 def name_of(key: str = "object_key") -> F.Column:
     return base_name(key)
+
+
+def staged(spark: SparkSession, root: str) -> DataFrame:
+    """Files waiting for delivery: the copy of each name that was staged last."""
+    files = spark.read.parquet(f"{root}/staged_files.parquet").withColumn("name", name_of())
+    last = files.groupBy("name").agg(F.max(F.struct("stored_at", "object_key")).alias("last"))
+    return files.join(last.select("name", "last.*"), ["name", "stored_at", "object_key"]) \
+        .dropDuplicates(["name"])
+
+
+def file_checksum(spark: SparkSession, root: str) -> DataFrame:
+    """SHA-256 digest and size of every staged product file and sidecar."""
+    return staged(spark, root).select(
+        "object_key", F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("size_bytes"),
+        F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("sha256"))
+
+
+def iso_xml_rewrite(spark: SparkSession, root: str) -> DataFrame:
+    """Staged release 001 sidecars, renamed and rewritten for release 002.
+
+    Sidecars that are not UTF-8, or whose release 002 version is staged already,
+    are left out.
+    """
+    files = staged(spark, root)
+    text = F.col("content").cast("string")
+    docs = files.where(F.col("name").endswith("_001_01.iso.xml") & F.is_valid_utf8(text)) \
+        .select("name", text.alias("text"))
+    return rewrite_sidecars(docs, files.select("name"))
