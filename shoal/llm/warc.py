@@ -35,9 +35,12 @@ def dictionary(pages: DataFrame, size: int = 32_768, records: int = 500) -> byte
     Only the first 16 KB of those go in.  Too few or too small samples give an
     empty dictionary, and archives without one.
     """
-    sample = pages.where(F.length("payload") > 0).select(
-        F.substring("payload", 1, 16_384).alias("p"), F.xxhash64("record_id").alias("h"))
-    texts = [r["p"].encode() for r in sample.orderBy("h", "p").limit(records).collect()]
+    # The ids are drawn first, so that tasks send no payloads that don't go in.
+    drawn = pages.where(F.length("payload") > 0).select("record_id").distinct() \
+        .orderBy(F.xxhash64("record_id"), "record_id").limit(records)
+    sample = pages.join(F.broadcast(drawn), "record_id").select(
+        F.substring("payload", 1, 16_384).alias("p")).limit(records)
+    texts = sorted(r["p"].encode() for r in sample.collect())
     try:
         return zstandard.train_dictionary(size, texts).as_bytes() if len(texts) > 7 else b""
     except zstandard.ZstdError:
