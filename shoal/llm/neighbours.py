@@ -61,7 +61,7 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int = 24,
-            visit: float = 0.12, least: int = 2_000, sample: int = 20_000) -> DataFrame:
+            visit: float = 0.5, least: int = 2_000, sample: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors found for every query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and vector; ``queries`` holds the vec_ids to search
