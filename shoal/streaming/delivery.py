@@ -1,18 +1,16 @@
 """Delivery notices from the product store listing, as a stream.
 
-Listing rows arrive in micro-batches.  Each batch is added to the stored
-inventory, which is partitioned by a hash bucket of the product stem.  Only
-stems listed in the batch can change state, so a batch reads just the
-inventory buckets it touches, pairs the data files and sidecars of its stems
-over all their listings (a pair whose two files arrive in different batches
-still pairs), and merges them with the backlog of candidates left unsent by
-the batch before.  Candidates (both files stored, not yet delivered, not yet
-sent) are ranked by (completed_at, stem) and notices are sent for the first
-ones, up to a limit over the whole run; the rest become the next backlog.
-Each batch writes its inventory rows, backlog, notices, ledger rows and tally
-into folders named by its batch id with overwrite, so a batch replayed after
-a restart replaces its own output and sends nothing twice; only sent notices
-enter the ledger.
+The listing streams into one aggregate per product stem: the stored data file,
+the stored sidecar and when each was first listed.  Spark keeps that state in the
+checkpoint, so files that arrive in different batches still pair, and a batch
+only touches the products it lists.  Pairs that a batch completes or changes are
+written under its number; a batch that is repeated replaces its own rows.
+
+When the listing has been read, notices go out for the candidates (complete, and
+not delivered by then) that rank within the limit by (completed_at, stem), if
+they have had none.  Every run writes its notices, ledger rows and, last, its
+tally under its number.  A run that stopped before the tally is done again in
+place, so nothing is sent twice; only sent notices enter the ledger.
 """
 
 from __future__ import annotations
@@ -22,110 +20,92 @@ from pyspark.sql import functions as F
 
 from shoal import schemas
 from shoal.functions.common import base_name, strip_suffix
-from shoal.operators.dedupe import sized_broadcast
-from shoal.operators.delivery import DATA_SUFFIX, SIDECAR_SUFFIX, candidates, notice_json, \
+from shoal.operators.delivery import DATA_SUFFIX, SIDECAR_SUFFIX, delivered_stems, notice_json, \
     notices
 from shoal.session import path_exists, run_dir
 from shoal.sources.tables import read_table
 
-NOTICE_COLUMNS = ["stem", "version", "collection", "data_version", "file_names", "file_types",
-                  "file_uris", "file_sizes", "identifier", "submission_time"]
-# Hash buckets of the stored inventory; a batch reads only the buckets of its stems.
-INVENTORY_BUCKETS = 64
-
-
-def _stem(key: str | F.Column = "object_key") -> F.Column:
-    name = base_name(key)
-    return F.when(name.endswith(DATA_SUFFIX), strip_suffix(name, DATA_SUFFIX)) \
-        .when(name.endswith(SIDECAR_SUFFIX), strip_suffix(name, SIDECAR_SUFFIX)) \
-        .otherwise(name)
-
-
-def _bucket(stem: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(stem), F.lit(INVENTORY_BUCKETS)).cast("int")
-
-
-def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows of the batch-id partitioned table at ``path`` written by earlier batches."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str, responses: DataFrame,
-                  limit: int, collection: str = "ATL24", version: str = "001") -> None:
-    """Handle one micro-batch of listing rows (idempotent per ``batch_id``)."""
-    spark = batch.sparkSession
-    part = f"batch_id={batch_id}"
-    keyed = batch.withColumn("bucket", _bucket(_stem()))
-    keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/inventory/{part}")
-    written = spark.read.parquet(f"{state_dir}/inventory/{part}")
-    # At most INVENTORY_BUCKETS small integers come back to the driver.
-    touched = [r.bucket for r in written.select("bucket").distinct().collect()]
-    stems = written.select(_stem().alias("stem")).distinct()
-    inventory = (spark.read.parquet(f"{state_dir}/inventory")
-                 .where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
-                 .join(sized_broadcast(stems), _stem() == stems.stem, "left_semi")
-                 .drop("batch_id", "bucket"))
-    fresh = candidates(inventory, responses)
-    backlog = f"{state_dir}/open/batch_id={batch_id - 1}"
-    if batch_id > 0 and path_exists(spark, backlog):
-        carried = spark.read.parquet(backlog).join(stems, "stem", "left_anti")
-        pool = fresh.unionByName(carried.select(*fresh.columns))
-    else:
-        pool = fresh
-    ledger = _upto(spark, f"{state_dir}/ledger", batch_id)
-    sent_before = 0 if ledger is None else ledger.count()
-    if ledger is not None:
-        pool = pool.join(ledger.select("stem"), "stem", "left_anti")
-    pool.write.mode("overwrite").parquet(f"{state_dir}/_pool/{part}")
-    pool = spark.read.parquet(f"{state_dir}/_pool/{part}")
-    budget = max(0, limit - sent_before)
-    # The delivery limit is the feature here: at most ``budget`` notices per run.
-    chosen = pool.orderBy("completed_at", "stem").limit(budget)
-    notes = notices(chosen, collection, version)
+
+def complete_pairs(listing: DataFrame) -> DataFrame:
+    """Stems with a data file and a sidecar, in one aggregation that also runs on streams.
+
+    Of a file stored in several folders the greatest key counts, with the size
+    of its latest listing.  ``completed_at`` is when both files had first been
+    listed; listing them again doesn't move it.
+    """
+    name = base_name("object_key")
+    latest = F.struct("object_key", "listed_at", "last_modified", "size_bytes")
+    is_data, is_sidecar = name.endswith(DATA_SUFFIX), name.endswith(SIDECAR_SUFFIX)
+    stem = F.when(is_data, strip_suffix(name, DATA_SUFFIX)).otherwise(
+        strip_suffix(name, SIDECAR_SUFFIX))
+    both = listing.where(is_data | is_sidecar).groupBy(stem.alias("stem")).agg(
+        F.max(F.when(is_data, latest)).alias("d"), F.max(F.when(is_sidecar, latest)).alias("s"),
+        F.min(F.when(is_data, F.col("listed_at"))).alias("d_first"),
+        F.min(F.when(is_sidecar, F.col("listed_at"))).alias("s_first"))
+    return both.where("d is not null and s is not null").select(
+        "stem", F.col("d.object_key").alias("data_key"), F.col("s.object_key").alias("sidecar_key"),
+        F.concat("stem", F.lit(DATA_SUFFIX)).alias("data_name"),
+        F.concat("stem", F.lit(SIDECAR_SUFFIX)).alias("sidecar_name"),
+        F.col("d.size_bytes").alias("data_size"), F.col("s.size_bytes").alias("sidecar_size"),
+        F.greatest("d_first", "s_first").alias("completed_at"))
+
+
+def open_pairs(spark: SparkSession, state_dir: str, responses: DataFrame) -> DataFrame:
+    """The complete pairs as last seen, without those delivered successfully."""
+    pairs = spark.read.parquet(f"{state_dir}/pairs")
+    columns = [c for c in pairs.columns if c != "batch_id"]
+    newest = pairs.groupBy("stem").agg(F.max_by(F.struct(*columns), "batch_id").alias("p"))
+    return newest.select("p.*").join(delivered_stems(responses), "stem", "left_anti")
+
+
+def send_notices(spark: SparkSession, responses: DataFrame, state_dir: str, limit: int,
+                 collection: str = "ATL24", version: str = "001") -> None:
+    """Write the notices that are due to the outbox, the ledger and the tally."""
+    tally, ledger = f"{state_dir}/tally", f"{state_dir}/ledger"
+    run = spark.read.parquet(tally).agg(F.max("run")).first()[0] + 1 \
+        if path_exists(spark, tally) else 0
+    # The delivery limit is the feature here.
+    due = open_pairs(spark, state_dir, responses).orderBy("completed_at", "stem").limit(limit)
+    if run:
+        sent_before = spark.read.parquet(ledger).where(F.col("run") < run)
+        due = due.join(sent_before.select("stem"), "stem", "left_anti")
+    notes = notices(due, collection, version)
     notes = notes.withColumn("notice", notice_json(notes))
     ok = F.col("notice").isNotNull() & F.col("identifier").isNotNull()
-    notes.where(ok).write.mode("overwrite").parquet(f"{state_dir}/outbox/{part}")
-    sent = spark.read.parquet(f"{state_dir}/outbox/{part}")
-    sent.select("stem", "identifier", F.col("submission_time").alias("completed_at"),
-                F.lit(batch_id).alias("sent_in")) \
-        .write.mode("overwrite").parquet(f"{state_dir}/ledger/{part}")
-    pool.join(sent.select("stem"), "stem", "left_anti").write.mode("overwrite") \
-        .parquet(f"{state_dir}/open/{part}")
-    n_sent = sent.count()
-    n_failed = notes.where(~ok).count()
-    spark.createDataFrame([(batch_id, n_sent, n_failed)],
-                          "batch long, sent_count long, failed_count long") \
-        .write.mode("overwrite").parquet(f"{state_dir}/tally/{part}")
+    notes.where(ok).write.mode("overwrite").parquet(f"{state_dir}/outbox/run={run}")
+    sent = spark.read.parquet(f"{state_dir}/outbox/run={run}")
+    sent.select("stem", "identifier", F.col("submission_time").alias("completed_at")) \
+        .write.mode("overwrite").parquet(f"{ledger}/run={run}")
+    spark.createDataFrame([(sent.count(), notes.where(~ok).count())],
+                          "sent_count long, failed_count long") \
+        .write.mode("overwrite").parquet(f"{tally}/run={run}")
 
 
 def run_delivery_stream(spark: SparkSession, source_dir: str, responses: DataFrame,
                         state_dir: str, limit: int = 0, glob: str = "*.parquet",
                         files_per_batch: int | None = None) -> dict:
-    """Process every listing file available now in ``source_dir`` and stop."""
+    """Read every listing file available now in ``source_dir``, send what is due and stop."""
     reader = spark.readStream.schema(schemas.OBJECTS).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_batch(df, bid, state_dir, responses, limit))
-             .option("checkpointLocation", f"{state_dir}/_checkpoint")
+
+    def store(pairs: DataFrame, batch_id: int) -> None:
+        pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch_id={batch_id}")
+
+    query = (complete_pairs(reader.parquet(source_dir)).writeStream.outputMode("update")
+             .foreachBatch(store).option("checkpointLocation", f"{state_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return {name: f"{state_dir}/{name}" for name in ("inventory", "outbox", "ledger", "tally")}
+    send_notices(spark, responses, state_dir, limit)
+    return {name: f"{state_dir}/{name}" for name in ("pairs", "outbox", "ledger", "tally")}
 
 
 def delivery_result(spark: SparkSession, state_dir: str, responses: DataFrame) -> DataFrame:
-    """Every candidate of the whole inventory with whether its notice was sent."""
-    inventory = spark.read.parquet(f"{state_dir}/inventory").drop("batch_id", "bucket")
-    pairs = candidates(inventory, responses)
-    ledger = f"{state_dir}/ledger"
-    sent = (spark.read.parquet(ledger).select("stem").distinct()
-            .withColumn("sent", F.lit(True))) if path_exists(spark, ledger) else None
-    out = pairs if sent is None else pairs.join(sent, "stem", "left")
-    sent_col = F.lit(False) if sent is None else F.coalesce("sent", F.lit(False))
-    return out.select("stem", "completed_at", "data_size", "sidecar_size", sent_col.alias("sent"))
+    """Every candidate of the whole listing with whether its notice was sent."""
+    sent = spark.read.parquet(f"{state_dir}/ledger").select("stem", F.lit(True).alias("sent"))
+    return open_pairs(spark, state_dir, responses).join(sent, "stem", "left").select(
+        "stem", "completed_at", "data_size", "sidecar_size",
+        F.coalesce("sent", F.lit(False)).alias("sent"))
 
 
 def delivery_stream(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -142,13 +122,13 @@ DELIVERY_STREAM_SQL = """
 WITH cur AS (
   SELECT object_key, regexp_extract(object_key, '[^/]*$') AS name,
          arg_max(size_bytes, (listed_at, last_modified, size_bytes)) AS size_bytes,
-         max(listed_at) AS listed_at
+         min(listed_at) AS listed_at
   FROM objects GROUP BY object_key
 ),
 d AS (SELECT name[1:-4] AS stem, object_key, size_bytes, listed_at FROM cur WHERE ends_with(name, '.h5')),
 s AS (SELECT name[1:-9] AS stem, object_key, size_bytes, listed_at FROM cur WHERE ends_with(name, '.iso.xml')),
-dd AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, arg_max(listed_at, object_key) AS listed_at FROM d GROUP BY stem),
-ss AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, arg_max(listed_at, object_key) AS listed_at FROM s GROUP BY stem),
+dd AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, min(listed_at) AS listed_at FROM d GROUP BY stem),
+ss AS (SELECT stem, arg_max(size_bytes, object_key) AS size_bytes, min(listed_at) AS listed_at FROM s GROUP BY stem),
 delivered AS (
   SELECT DISTINCT CASE WHEN ends_with(g, '.h5') THEN g[1:-4] ELSE g END AS stem
   FROM (SELECT TRY(decode(data)) AS text FROM responses) r,

@@ -94,6 +94,7 @@ def test_delivery_stream_pairs_across_batches_and_restarts(spark, roots):
 def test_delivery_stream_dry_run_sends_nothing(spark, roots):
     root = roots["sf0.01"].rsplit("/", 1)[0] + "/sf0.1"
     got = delivery.delivery_stream(spark, root, fresh())
+    assert_same(got, delivery.DELIVERY_STREAM_SQL, root, ["stem"])
     from shoal.operators.delivery import DELIVERY_CANDIDATES_SQL
     from tests.conftest import duck
     want = {r[0] for r in duck(root).execute(DELIVERY_CANDIDATES_SQL).fetchall()}
@@ -119,3 +120,26 @@ def test_backlog_is_sent_when_the_limit_allows(spark, roots):
     assert sent == stems
     result = {r.stem: r.sent for r in delivery.delivery_result(spark, state, no_responses).collect()}
     assert result == {stems[0]: True, stems[1]: True}
+
+
+def test_dry_run_then_limit_and_products_delivered_meanwhile(spark, roots):
+    # Made-up store listing and response for the test: three complete pairs, the
+    # first listed again later, the second delivered after the dry run.
+    stems = [f"ATL24_2025030{i}_00010203_006_01_001_01" for i in range(1, 4)]
+    rows = [(f"p/{s}{ext}", 5, t(0), t(i)) for i, s in enumerate(stems) for ext in (".h5", ".iso.xml")]
+    none = read_table(spark, roots["sf0.01"], "responses").where("false")
+    answer = {"granule": f"{stems[1]}.h5", "response": {"status": "SUCCESS"}}
+    delivered = spark.createDataFrame([("s", 1, t(9), json.dumps(answer).encode())], schemas.RESPONSES)
+    src, state = fresh(), fresh()
+    _listing(spark, rows, f"{src}/objects")
+    _listing(spark, [(f"p/{stems[0]}.h5", 6, t(0), t(30))], f"{src}/objects")
+    delivery.run_delivery_stream(spark, f"{src}/objects", none, state, files_per_batch=1)
+    assert not any(r.sent for r in delivery.delivery_result(spark, state, none).collect())
+    sent = []
+    for limit in (1, 3):
+        delivery.run_delivery_stream(spark, f"{src}/objects", delivered, state, limit=limit)
+        sent.append(sorted(r.stem for r in spark.read.parquet(f"{state}/outbox").collect()))
+    assert sent == [stems[:1], [stems[0], stems[2]]]
+    result = {r.stem: r for r in delivery.delivery_result(spark, state, delivered).collect()}
+    assert set(result) == {stems[0], stems[2]}
+    assert result[stems[0]].completed_at == t(0) and result[stems[0]].data_size == 6
