@@ -34,10 +34,10 @@ def requested_names(manifest_lines: DataFrame, validate: bool = False) -> DataFr
     if validate:
         lines = lines.where(F.length("line") > 30)
     name = F.regexp_replace("line", r"^[ \t]+|[ \t]+$", "")
+    lines = lines.where(name != "")
     if validate:
         name = F.when(name.endswith(".h5"), name).otherwise(F.concat(name, F.lit(".h5")))
     return (lines.select(name.alias("granule"), "file", "line_no")
-            .where(F.col("granule") != "")
             .groupBy("granule")
             .agg(F.min(F.struct("file", "line_no")).alias("first"))
             .select("granule", F.col("first.file").alias("first_file"),
