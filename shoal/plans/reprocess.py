@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.names import rename_release
 from shoal.operators.dedupe import sized_broadcast
 from shoal.operators.models import NEXT_RELEASE_COLUMNS, next_release
-from shoal.session import path_exists, run_dir
+from shoal.session import cut_lineage, path_exists, run_dir
 from shoal.sources.sinks import with_attributes, write_by_beam
 from shoal.sources.tables import read_table
 
@@ -28,19 +27,19 @@ NEXT_RELEASE_DDL = (
 
 
 def reprocess(products: DataFrame, out_dir: str, old: str = "001", new: str = "002") -> dict:
-    """Write release ``new`` of every release ``old`` granule not yet in ``out_dir``."""
+    """Write release ``new`` of every release ``old`` granule not yet complete in ``out_dir``."""
     spark = products.sparkSession
     photons_path, report_path = f"{out_dir}/photons", f"{out_dir}/bad_picks"
+    complete_path = f"{out_dir}/complete"
     base = products.where(F.col("release") == old)
-    if path_exists(spark, photons_path):
-        written = spark.read.schema(NEXT_RELEASE_DDL).parquet(photons_path) \
-            .select("granule").distinct()
-        base = base.join(sized_broadcast(
-            written.select(rename_release("granule", new, old).alias("granule"))),
-            "granule", "left_anti")
+    if path_exists(spark, complete_path):
+        complete = spark.read.parquet(complete_path).distinct()
+        base = base.join(sized_broadcast(complete), "granule", "left_anti")
+    granules = cut_lineage(base.select("granule").distinct())
     out, bad = next_release(base, old, new)
     write_by_beam(with_attributes(out), photons_path, dynamic=True)
     bad.withColumn("release", F.lit(new)).write.mode("append").parquet(report_path)
+    granules.write.mode("append").parquet(complete_path)
     return {"photons": photons_path, "bad_picks": report_path}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoal.operators.summary import SUMMARIZE_COLLECTION_SQL
 from shoal.operators.models import REPROCESS_RELEASE_SQL
 from shoal.plans import ingest, release, reprocess, summarize
+from shoal.sources.sinks import write_by_beam
 from shoal.sources.tables import read_table
 from tests.conftest import assert_same, duck
 
@@ -54,6 +55,16 @@ def test_reprocess_matches_oracle(spark, roots, scale):
     assert_same(got, REPROCESS_RELEASE_SQL, root, KEY)
 
 
+def test_reprocess_finishes_granules_of_a_stopped_run(spark, roots):
+    products = read_table(spark, roots["sf0.01"], "products")
+    whole, stopped = fresh(), fresh()
+    reprocess.reprocess(products, whole)
+    photons = spark.read.schema(reprocess.NEXT_RELEASE_DDL).parquet(f"{whole}/photons")
+    write_by_beam(photons.where("beam = 'gt1l'"), f"{stopped}/photons")
+    reprocess.reprocess(products, stopped)
+    assert reprocess.read_release(spark, f"{stopped}/photons").count() == photons.count()
+
+
 def test_reprocess_skips_written_granules(spark, roots):
     root, out = roots["sf0.01"], fresh()
     products = read_table(spark, root, "products")
