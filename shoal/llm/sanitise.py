@@ -74,12 +74,21 @@ def said_with(text: str) -> list[dict]:
     return [{"entity": e, "term": t} for e, t in sorted(out)]
 
 
-def revealing_terms(docs: DataFrame, generalise: float, remove: float, support: int) -> DataFrame:
+def surely(k: Column, n: Column, z: float = 1.96) -> Column:
+    """The share that ``k`` of ``n`` cases prove: the lower end of Wilson's 95 % interval."""
+    half = F.sqrt(k * (n - k) / n + z * z / 4)
+    return (k + z * z / 2 - z * half) / (n + z * z)
+
+
+def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     """(entity, term, removed): terms that disclose an entity of ``docs``.
 
-    A term gives log(N n(t,e) / n(t) n(e)) of information on an entity, of the
-    log(N / n(e)) that the entity carries.  N and n(t) count all documents;
-    n(e) and n(t,e) count distinct texts, so that copies prove nothing.
+    A term gives log(N p / n(e)) of information on an entity, of the log(N / n(e))
+    that the entity carries; p is the share of the term's texts that name the
+    entity.  Few texts prove little, so p is what ``surely`` leaves of
+    n(t,e) / n(t): an entity named once is judged too, only more cautiously.
+    N and n(t) count all documents; n(e) and n(t,e) count distinct texts, so
+    that copies prove nothing.
     """
     def function(texts: pa.Array) -> pa.Array:
         return pa.array([said_with(t or "") for t in texts.to_pylist()],
@@ -88,8 +97,7 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float, support:
     pairs = arrow_column(docs, function, "array<struct<entity: bigint, term: string>>", "text")
     near = keep(docs.select(F.xxhash64("text").alias("digest"), F.explode(pairs).alias("p"))
                 .select("digest", "p.*").distinct(), "said-together")
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("n_te")) \
-        .where(F.col("n_te") >= support)
+    together = near.groupBy("entity", "term").agg(F.count("*").alias("n_te"))
     entities = near.select("entity", "digest").distinct().groupBy("entity") \
         .agg(F.count("*").alias("n_e"))
     # One row per document and distinct word, summed before it is shuffled.
@@ -97,26 +105,27 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float, support:
     terms = docs.select(F.explode(words).alias("term")).groupBy("term") \
         .agg(F.count("*").alias("n_t"))
     n = F.lit(float(max(2, docs.count())))
-    known = F.log(n * F.col("n_te") / (F.col("n_t") * F.col("n_e"))) / F.log(n / F.col("n_e"))
-    return (together.join(entities, "entity").join(terms, "term").withColumn("known", known)
+    share = surely(F.col("n_te"), F.greatest("n_t", "n_te"))
+    known = F.log(n * share / F.col("n_e")) / F.log(n / F.col("n_e"))
+    # An entity that every text names carries no information to disclose.
+    return (together.join(entities.where(F.col("n_e") < n), "entity").join(terms, "term")
+            .withColumn("known", F.when(F.col("n_e") < n, known))
             .where(F.col("known") >= generalise)
             .select("entity", "term", (F.col("known") >= remove).alias("removed")))
 
 
-def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85,
-             support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85) -> DataFrame:
     """Add ``clean``: a struct of the sanitised text and the spans it replaced.
 
     Personal data becomes a mark of its kind, such as [EMAIL].  In documents
     that name an entity, terms that the corpus shows to disclose at least
-    ``generalise`` of it become [TERM], and from ``remove`` on they go.  Only
-    terms near the entity in ``support`` distinct texts or more are judged.
+    ``generalise`` of it become [TERM], and from ``remove`` on they go.
 
     Null and empty texts give an empty text without spans.  Spans of different
     kinds may overlap; each is reported and the stretch is replaced once.
     A column ``clean`` of ``docs`` is replaced.
     """
-    flagged = keep(revealing_terms(docs, generalise, remove, support), "revealing-terms")
+    flagged = keep(revealing_terms(docs, generalise, remove), "revealing-terms")
 
     def entities(texts: pa.Array) -> pa.Array:
         return pa.array([sorted({entity(t, s) for s in personal_data(t)}) if t else []

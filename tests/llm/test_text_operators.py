@@ -74,6 +74,15 @@ def test_personal_data_and_terms_that_disclose_it(spark):
     assert out[0].text == rows[0][1] and out[400].text == "" and out[401].spans == []
 
 
+def test_a_term_discloses_an_entity_named_once(spark):
+    # A made-up person.
+    rng = random.Random(8)
+    rows = [(i, f"the {words(rng, 30)}") for i in range(200)]
+    rows.append((300, f"the gardener Quillfeather answers at q@example.org {words(rng, 9)}"))
+    out = {r.doc_id: r.clean.text for r in sanitise.sanitise(docs(spark, rows)).collect()}
+    assert "Quillfeather" not in out[300] and out[300].startswith("the ")
+
+
 def test_mixture_meets_capped_targets(spark):
     rows = spark.createDataFrame(
         [(i, "w " * (i % 37), s) for i, s in enumerate(["a"] * 30 + ["b"] * 300 + [None] * 200)]
