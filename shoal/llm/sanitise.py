@@ -87,8 +87,7 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFr
     that the entity carries; p is the share of the term's texts that name the
     entity.  Few texts prove little, so p is what ``surely`` leaves of
     n(t,e) / n(t): an entity named once is judged too, only more cautiously.
-    N and n(t) count all documents; n(e) and n(t,e) count distinct texts, so
-    that copies prove nothing.
+    All counts are of distinct texts, so that copies neither prove nor hide anything.
     """
     def function(texts: pa.Array) -> pa.Array:
         return pa.array([said_with(t or "") for t in texts.to_pylist()],
@@ -100,11 +99,16 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFr
     together = near.groupBy("entity", "term").agg(F.count("*").alias("n_te"))
     entities = near.select("entity", "digest").distinct().groupBy("entity") \
         .agg(F.count("*").alias("n_e"))
-    # One row per document and distinct word, summed before it is shuffled.
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("digest"), "text")
+    copies = keep(texts.groupBy("digest").agg(F.count("*").alias("copies")), "text-copies")
+    # The copies of a text share one vote on its words, so that no text is moved to
+    # find them.  Votes are summed before they are shuffled.
+    vote = 1 / F.coalesce("copies", F.lit(1))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term") \
-        .agg(F.count("*").alias("n_t"))
-    n = F.lit(float(max(2, docs.count())))
+    terms = (texts.join(copies.where("copies > 1"), "digest", "left")
+             .select(F.explode(words).alias("term"), vote.alias("vote")).groupBy("term")
+             .agg(F.round(F.sum("vote")).alias("n_t")))
+    n = F.lit(float(max(2, copies.count())))
     share = surely(F.col("n_te"), F.greatest("n_t", "n_te"))
     known = F.log(n * share / F.col("n_e")) / F.log(n / F.col("n_e"))
     # An entity that every text names carries no information to disclose.

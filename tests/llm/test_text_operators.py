@@ -83,6 +83,15 @@ def test_a_term_discloses_an_entity_named_once(spark):
     assert "Quillfeather" not in out[300] and out[300].startswith("the ")
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    # A made-up person.
+    rng = random.Random(9)
+    rows = [(i, words(rng, 30)) for i in range(300)]
+    rows += [(1000 * k + i, f"Quillfeather q@example.org {k}") for k in range(1, 4) for i in range(300)]
+    out = sanitise.sanitise(docs(spark, rows)).where("doc_id >= 1000")
+    assert out.where("clean.text like '%Quillfeather%'").count() == 0
+
+
 def test_mixture_meets_capped_targets(spark):
     rows = spark.createDataFrame(
         [(i, "w " * (i % 37), s) for i, s in enumerate(["a"] * 30 + ["b"] * 300 + [None] * 200)]
