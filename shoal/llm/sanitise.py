@@ -9,16 +9,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.common import arrow_column, keep, read
+from shoal.llm.common import arrow_column, keep, map_batches, read
 
 KINDS = ("email", "ip", "card", "phone")
-NEAR = 8  # words on either side of personal data that count as said together with it
 
 # Looking behind for a digit changes no match, but keeps long runs of digits linear.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Every text with personal data has a stretch like this, and few others do.
+_MAYBE = r"@[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]+\.[0-9]|[0-9](?:[ -]?[0-9]){13}|\+[0-9]"
 _TERM = re.compile(r"[^\W\d_]{3,}")
 
 
@@ -63,15 +64,26 @@ def entity(text: str, span: tuple[int, int, str]) -> int:
     return xxhash.xxh3_64_intdigest(f"{span[1]}:{value}") - 2**63
 
 
-def said_with(text: str) -> list[dict]:
-    """For every piece of personal data, the terms within ``NEAR`` words of it."""
-    spans, out = personal_data(text), set()
-    for span in spans:
-        before = text[max(0, span[0] - 40 * NEAR):span[0]]
-        behind = text[span[2]:span[2] + 40 * NEAR]
-        for term in [*_TERM.findall(before)[-NEAR:], *_TERM.findall(behind)[:NEAR]]:
-            out.add((entity(text, span), term.lower()))
-    return [{"entity": e, "term": t} for e, t in sorted(out)]
+def named_entities(docs: DataFrame) -> DataFrame:
+    """(digest, entities, terms) of every distinct text with personal data: whom it
+    names, and the terms anywhere in it outside that data."""
+    def function(batch: pa.RecordBatch) -> dict:
+        rows = {}
+        for digest, text in zip(batch["digest"].to_pylist(), batch["text"].to_pylist()):
+            if digest not in rows and (spans := personal_data(text)):
+                rest, at = [], 0
+                for start, _, end in spans:
+                    rest.append(text[at:start])
+                    at = max(at, end)
+                terms = {t.lower() for t in _TERM.findall(" ".join([*rest, text[at:]]))}
+                rows[digest] = sorted({entity(text, s) for s in spans}), sorted(terms)
+        return {"digest": pa.array(rows, pa.int64()),
+                "entities": pa.array([e for e, _ in rows.values()], pa.list_(pa.int64())),
+                "terms": pa.array([t for _, t in rows.values()], pa.list_(pa.string()))}
+
+    return map_batches(docs.where(F.col("text").rlike(_MAYBE)), function,
+                       "digest long, entities array<long>, terms array<string>") \
+        .dropDuplicates(["digest"])
 
 
 def surely(k: Column, n: Column, z: float = 1.96) -> Column:
@@ -81,26 +93,19 @@ def surely(k: Column, n: Column, z: float = 1.96) -> Column:
 
 
 def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
-    """(entity, term, removed): terms that disclose an entity of ``docs``.
+    """(digest, term, removed): terms of a text that disclose an entity it names.
 
     A term gives log(N p / n(e)) of information on an entity, of the log(N / n(e))
     that the entity carries; p is the share of the term's texts that name the
     entity.  Few texts prove little, so p is what ``surely`` leaves of
     n(t,e) / n(t): an entity named once is judged too, only more cautiously.
-    All counts are of distinct texts, so that copies neither prove nor hide anything.
+    All counts are of whole, distinct texts: a name in the heading goes with an
+    address in the footer, and copies neither prove nor hide anything.
     """
-    def function(texts: pa.Array) -> pa.Array:
-        return pa.array([said_with(t or "") for t in texts.to_pylist()],
-                        pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.string())])))
-
-    pairs = arrow_column(docs, function, "array<struct<entity: bigint, term: string>>", "text")
-    near = keep(docs.select(F.xxhash64("text").alias("digest"), F.explode(pairs).alias("p"))
-                .select("digest", "p.*").distinct(), "said-together")
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("n_te"))
-    entities = near.select("entity", "digest").distinct().groupBy("entity") \
-        .agg(F.count("*").alias("n_e"))
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("digest"), "text")
+    named = keep(named_entities(texts), "named-entities")
     copies = keep(texts.groupBy("digest").agg(F.count("*").alias("copies")), "text-copies")
+    n = F.lit(float(max(2, copies.count())))
     # The copies of a text share one vote on its words, so that no text is moved to
     # find them.  Votes are summed before they are shuffled.
     vote = 1 / F.coalesce("copies", F.lit(1))
@@ -108,14 +113,31 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFr
     terms = (texts.join(copies.where("copies > 1"), "digest", "left")
              .select(F.explode(words).alias("term"), vote.alias("vote")).groupBy("term")
              .agg(F.round(F.sum("vote")).alias("n_t")))
-    n = F.lit(float(max(2, copies.count())))
-    share = surely(F.col("n_te"), F.greatest("n_t", "n_te"))
-    known = F.log(n * share / F.col("n_e")) / F.log(n / F.col("n_e"))
+    # Entities that the same texts name are judged as one, so that a long list of
+    # addresses costs no more than a single one.
+    mentions = named.select("digest", F.explode("entities").alias("entity"))
+    alike = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_e"), F.bit_xor("digest").alias("x"),
+        F.bit_xor(F.xxhash64("digest")).alias("y")).select(
+        "entity", "n_e", F.xxhash64("n_e", "x", "y").alias("group"))
     # An entity that every text names carries no information to disclose.
-    return (together.join(entities.where(F.col("n_e") < n), "entity").join(terms, "term")
-            .withColumn("known", F.when(F.col("n_e") < n, known))
-            .where(F.col("known") >= generalise)
-            .select("entity", "term", (F.col("known") >= remove).alias("removed")))
+    groups = mentions.join(alike.where(F.col("n_e") < n), "entity") \
+        .select("digest", "group", "n_e").distinct()
+
+    def known(n_te: Column) -> Column:
+        share = surely(n_te, F.greatest("n_t", n_te))
+        return F.when(F.col("n_e") < n, F.log(n * share / F.col("n_e")) / F.log(n / F.col("n_e")))
+
+    # Terms too common to disclose the entity even if all its texts hold them go first.
+    together = keep(named.select("digest", F.explode("terms").alias("term")).join(terms, "term")
+                    .join(groups, "digest").where(known(F.least("n_t", "n_e")) >= generalise),
+                    "said-together")
+    flagged = (together.groupBy("group", "term")
+               .agg(F.count("*").alias("n_te"), F.first("n_t").alias("n_t"), F.first("n_e").alias("n_e"))
+               .withColumn("known", known(F.col("n_te"))).where(F.col("known") >= generalise)
+               .select("group", "term", (F.col("known") >= remove).alias("removed")))
+    return together.select("digest", "group", "term").join(flagged, ["group", "term"]) \
+        .groupBy("digest", "term").agg(F.max("removed").alias("removed"))
 
 
 def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85) -> DataFrame:
@@ -129,17 +151,8 @@ def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85) ->
     kinds may overlap; each is reported and the stretch is replaced once.
     A column ``clean`` of ``docs`` is replaced.
     """
-    flagged = keep(revealing_terms(docs, generalise, remove), "revealing-terms")
-
-    def entities(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({entity(t, s) for s in personal_data(t)}) if t else []
-                         for t in texts.to_pylist()], pa.list_(pa.int64()))
-
-    named = docs.select("text").where(F.col("text").isNotNull()).select(
-        F.xxhash64("text").alias("_digest"),
-        F.explode(arrow_column(docs, entities, "array<bigint>", "text")).alias("entity"))
-    terms = keep(named.distinct().join(flagged, "entity").groupBy("_digest", "term")
-                 .agg(F.max("removed").alias("removed")).groupBy("_digest")
+    terms = keep(revealing_terms(docs, generalise, remove)
+                 .groupBy(F.col("digest").alias("_digest"))
                  .agg(F.collect_list(F.struct("term", "removed")).alias("_terms")), "text-terms")
 
     def function(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -147,8 +160,13 @@ def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85) ->
                          for t, terms in zip(texts.to_pylist(), lists.to_pylist())], CLEAN_TYPE)
 
     clean = arrow_column(docs, function, CLEAN, "text", "_terms")
-    return (docs.drop("clean").withColumn("_digest", F.xxhash64("text"))
-            .join(terms, "_digest", "left").withColumn("clean", clean).drop("_digest", "_terms"))
+    # Texts that can't hold personal data stay as they are and are not moved.
+    docs, maybe = docs.drop("clean"), F.coalesce(F.col("text").rlike(_MAYBE), F.lit(False))
+    changed = (docs.where(maybe).withColumn("_digest", F.xxhash64("text"))
+               .join(terms, "_digest", "left").withColumn("clean", clean).drop("_digest", "_terms"))
+    same = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.from_json(
+        F.lit("[]"), "array<struct<kind: string, start: int, end: int>>").alias("spans"))
+    return changed.unionByName(docs.where(~maybe).withColumn("clean", same))
 
 
 CLEAN = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"

@@ -92,6 +92,15 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert out.where("clean.text like '%Quillfeather%'").count() == 0
 
 
+def test_a_heading_discloses_the_address_in_the_footer(spark):
+    # Made-up people; the second address is in the same texts as the first.
+    rng = random.Random(10)
+    rows = [(i, words(rng, 30)) for i in range(200)]
+    rows += [(300 + i, f"Quillfeather {words(rng, 200)} q@example.org, p@example.org") for i in range(4)]
+    out = sanitise.sanitise(docs(spark, rows)).where("doc_id >= 300")
+    assert out.where("clean.text like '%Quillfeather%'").count() == 0
+
+
 def test_mixture_meets_capped_targets(spark):
     rows = spark.createDataFrame(
         [(i, "w " * (i % 37), s) for i, s in enumerate(["a"] * 30 + ["b"] * 300 + [None] * 200)]
