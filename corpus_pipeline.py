@@ -39,8 +39,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the number of words that the training mix takes from each."""
-    return mix(docs)
+    """The training mix: a row for every time that it takes a document, with the
+    number of words ``taken`` that time.  Documents it leaves out go."""
+    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size")))
+    return (mix(docs).where("taken > 0").withColumn("_before", before)
+            .withColumn("taken", F.least("size", F.col("taken") - F.col("_before"))).drop("_before"))
 
 
 STAGES = [

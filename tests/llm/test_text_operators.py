@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoal.llm import decontaminate, licenses, mixture, near_duplicates, neighbours, quality, \
     reply_trees, sanitise, toxicity, warc
 
@@ -114,6 +115,17 @@ def test_mixture_meets_capped_targets(spark):
     assert mixture.mix(rows.limit(0)).count() == 0
 
 
+def test_the_mix_holds_documents_as_often_as_it_takes_them(spark):
+    rows = docs(spark, [(i, "w " * 10) for i in range(20)], "a").union(
+        docs(spark, [(100 + i, "w " * 10) for i in range(200)], "c")).union(
+        docs(spark, [(400 + i, "w " * 10) for i in range(200)], "d")).union(docs(spark, [(900, None)], "d"))
+    planned = {r.doc_id: r.taken for r in mixture.mix(rows).collect()}
+    out = corpus_pipeline.mixed(spark, rows, "").toPandas()
+    assert 0 in planned.values() and max(planned.values()) == 20
+    assert out.groupby("doc_id").taken.sum().to_dict() == {k: v for k, v in planned.items() if v}
+    assert out.groupby("doc_id").size().max() == 2 and out.taken.between(1, 10).all()
+
+
 def test_best_branch_of_a_reply_tree(spark):
     tree = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", r"\### x: </turn>", 0.2),
             (1, 3, 1, "assistant", "better", 0.9), (1, 4, 3, None, None, 0.9),
