@@ -1,7 +1,9 @@
-"""Licences of files: TF-IDF cosine to known statements, then inheritance by folder."""
+"""Licences of files: tags, customary passages and TF-IDF cosine to known statements,
+then inheritance by folder."""
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -24,6 +26,61 @@ STATEMENTS = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+_GNU = (("AGPL-3.0", "Affero General", "3", "19 November 2007 Copyright (C) 2007"),
+        ("GPL-1.0", "General", "1", "February 1989 Copyright (C) 1989"),
+        ("GPL-2.0", "General", "2", "June 1991 Copyright (C) 1989, 1991"),
+        ("GPL-3.0", "General", "3", "29 June 2007 Copyright (C) 2007"),
+        ("LGPL-2.0", "Library General", "2", "June 1991 Copyright (C) 1991"),
+        ("LGPL-2.1", "Lesser General", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+        ("LGPL-3.0", "Lesser General", "3", "29 June 2007 Copyright (C) 2007"))
+_CC = (("CC-BY-4.0", "Attribution"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+       ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+       ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+       ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"))
+# Short licences, the headers of source files, and how the long licences open.
+PASSAGES = (
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+     this file except in compliance with the License. You may obtain a copy of the License at"""),
+    ("Apache-2.0", """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+     TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + """ 3. Neither the name of the copyright holder nor the names of its
+     contributors may be used to endorse or promote products derived from this software without
+     specific prior written permission."""),
+    ("CC0-1.0", """The laws of most jurisdictions throughout the world automatically confer exclusive
+     Copyright and Related Rights (defined below) upon the creator and subsequent owner(s)"""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+     software and associated documentation files (the "Software"), to deal in the Software without
+     restriction, including without limitation the rights to use, copy, modify, merge, publish,
+     distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+     Software is furnished to do so, subject to the following conditions: The above copyright notice
+     and this permission notice shall be included in all copies or substantial portions of the
+     Software."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License,
+     v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""),
+    ("MPL-2.0", """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each
+     individual or legal entity that creates, contributes to the creation of, or owns Covered
+     Software."""),
+    *((name, f"""free software: you can redistribute it and/or modify it under the terms of the GNU
+       {title} Public License as published by the Free Software Foundation, either version {version}
+       of the License, or (at your option) any later version.""") for name, title, version, _ in _GNU),
+    *((name, f"GNU {title} Public License Version {version}, {date} Free Software Foundation")
+      for name, title, version, date in _GNU),
+    *((name, f"""By exercising the Licensed Rights (defined below), You accept and agree to be bound by
+       the terms and conditions of this Creative Commons {title} 4.0 International Public License""")
+      for name, title in _CC),
+)
+RUN = 6  # words; enough to tie the name of a GNU licence to what follows it
+# Every passage has one of these words.
+MAYBE_PASSAGE = "(?i)licen[cs]e|permission|redistribution|jurisdictions"
+_ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
+TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
@@ -81,6 +138,37 @@ def licensed_lines(files: DataFrame, statements, least: float) -> DataFrame:
         .select("path", "line", "best.license", "best.score")
 
 
+def runs(words: list[str]) -> list[str]:
+    return sorted({" ".join(words[i:i + RUN]) for i in range(len(words) - RUN + 1)})
+
+
+def licensed_passages(files: DataFrame, least: float) -> DataFrame:
+    """(path, shared, license, score) for files that hold a known passage, however its
+    lines are broken or marked as comments and whatever stands around it.
+
+    ``score`` is the share of the passage's six-word runs that the file has, at
+    least ``least``; ``shared`` is their number.
+    """
+    known = [{"id": i, "license": name, "runs": runs(re.findall(TERM, text.lower()))}
+             for i, (name, text) in enumerate(PASSAGES)]
+    table = files.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(
+        known)), "array<struct<id: int, license: string, runs: array<string>>>"))) \
+        .select("id", "license", F.size("runs").alias("all"), F.explode("runs").alias("run"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})"))
+    run = F.transform("words", lambda w, i: F.array_join(F.slice("words", i + 1, RUN), " "))
+    return (files.where(F.col("text").rlike(MAYBE_PASSAGE)).select("path", words.alias("words"))
+            .select("path", F.explode(run).alias("run")).join(F.broadcast(table), "run")
+            .groupBy("path", "id", "license", "all").agg(F.count_distinct("run").alias("shared"))
+            .withColumn("score", F.col("shared") / F.col("all")).where(F.col("score") >= least)
+            .select("path", "shared", "license", "score"))
+
+
+def tagged(files: DataFrame) -> DataFrame:
+    """(path, license) for files with an SPDX tag, versions without "only" or "or later"."""
+    return files.where(F.col("text").rlike(TAG)).select("path", F.regexp_replace(
+        F.regexp_extract("text", TAG, 1), "-only|-or-later", "").alias("license"))
+
+
 def term_weight(files: int, count: int) -> float:
     return math.log(1 + files / count)
 
@@ -92,14 +180,19 @@ def folder(path: str) -> Column:
 def licenses(files: DataFrame, statements=STATEMENTS, least: float = 0.8) -> DataFrame:
     """Add ``license``, ``score`` and ``origin`` to every file (path, text); text goes.
 
-    A file that states a licence in any line has that one (origin "header"); of
-    several the closest to its statement counts, ties by the later name.  Other
-    files take the licence that a licence file states in the nearest folder above
+    A file that states a licence has that one (origin "header").  An SPDX tag counts
+    before a customary passage, of which the longest counts, and that before a
+    single line; of several lines the closest to its statement counts, ties by the
+    later name.  Other files take the licence that a licence file states in the nearest folder above
     them or their own (origin "folder").  The rest, and files without a path,
     have nulls.  Null texts state nothing; repeated paths share what any of them states.
     """
-    stated = keep(licensed_lines(files, statements, least).groupBy("path").agg(
-        F.max(F.struct("score", "license")).alias("own")), "stated-licenses")
+    columns = ["path", "shared", "score", "license"]
+    found = licensed_lines(files, statements, least).withColumn("shared", F.lit(0).cast("long")) \
+        .select(columns).union(licensed_passages(files, least).select(columns)).union(
+        tagged(files).select("path", F.lit(2**62), F.lit(1.0), "license"))
+    stated = keep(found.groupBy("path").agg(
+        F.max(F.struct("shared", "score", "license")).alias("own")), "stated-licenses")
     name = F.regexp_extract("path", "([^/]*)$", 1)
     roots = stated.where(name.rlike(LICENCE_FILE)).groupBy(folder("path").alias("above")).agg(
         F.max("own").alias("inherited"))

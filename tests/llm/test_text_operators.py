@@ -176,6 +176,28 @@ def test_licence_comes_from_the_nearest_folder(spark):
     assert got["a/b/own.py"] == ("MIT", "header") and got["z/f.py"] == got[None] == (None, None)
 
 
+def test_licence_texts_headers_and_tags_are_found(spark):
+    notices = {}
+    for name, text in licenses.PASSAGES:
+        notices.setdefault(name, []).append(text)
+    mit = notices["MIT"][0].replace("\n", "\n * ")
+    gpl = """# This file is part of Shoal, which is free software; you can redistribute it
+# and/or modify it under the terms of the GNU General Public License as published by the
+# Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+    files = [("a/LICENSE", f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}\n\nTHE SOFTWARE IS"),
+             ("a/x.py", "code"), ("b/x.py", f"{gpl}\ncode"), ("c/x.py", "# SPDX-License-Identifier: MIT\n"),
+             ("d/x.py", "// SPDX-License-Identifier: GPL-3.0-only OR MIT"),
+             ("e/x.py", f"Long before. {' '.join(notices['MIT'][0].split())} And long after."),
+             ("f/COPYING", notices["BSD-2-Clause"][0]), ("g/COPYING", notices["BSD-3-Clause"][0]),
+             ("i/COPYING", f"{gpl} Or use the GNU Lesser General Public License instead."),
+             ("h/x.py", "Permission to use a license is not a license.")]
+    got = {r.path: r.license for r in licenses.licenses(
+        spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"a/LICENSE": "MIT", "a/x.py": "MIT", "b/x.py": "GPL-2.0", "c/x.py": "MIT",
+                   "d/x.py": "GPL-3.0 OR MIT", "e/x.py": "MIT", "f/COPYING": "BSD-2-Clause",
+                   "g/COPYING": "BSD-3-Clause", "i/COPYING": "GPL-2.0", "h/x.py": None}
+
+
 @pytest.mark.parametrize("query, label", [(quality.document_quality, "quality"),
                                           (toxicity.document_toxicity, "toxic")])
 def test_held_out_documents_are_ranked_well(spark, roots, query, label):
