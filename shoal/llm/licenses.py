@@ -80,9 +80,10 @@ RUN = 6  # words; enough to tie the name of a GNU licence to what follows it
 # Every passage has one of these words.
 MAYBE_PASSAGE = "(?i)licen[cs]e|permission|redistribution|jurisdictions"
 _ID = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*"
-TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"
+# Groups repeat possessively, which keeps long runs off the regex engine's stack.
+TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*+)"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
-TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*+"
 
 
 def terms(text: str) -> list[str]:

@@ -102,6 +102,15 @@ def test_a_heading_discloses_the_address_in_the_footer(spark):
     assert out.where("clean.text like '%Quillfeather%'").count() == 0
 
 
+def test_long_words_and_numbers_do_no_harm(spark):
+    # Corrupted text made up for the test.
+    assert sanitise.personal_data("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
+    files = spark.createDataFrame([("a.py", "-".join("a" * 20_000)), ("b.py", "SPDX-License-Identifier: MIT" +
+                                   " OR MIT" * 20_000)], "path string, text string")
+    got = {r.path: r.license for r in licenses.licenses(files).collect()}
+    assert got["a.py"] is None and got["b.py"].startswith("MIT OR MIT")
+
+
 def test_mixture_meets_capped_targets(spark):
     rows = spark.createDataFrame(
         [(i, "w " * (i % 37), s) for i, s in enumerate(["a"] * 30 + ["b"] * 300 + [None] * 200)]
