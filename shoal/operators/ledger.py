@@ -62,11 +62,6 @@ def fold_results(submissions: DataFrame, job_results: DataFrame) -> DataFrame:
         F.when(status == "output", F.col("r.build")).alias("build"))
 
 
-def track_batch_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return fold_results(read_table(spark, root, "submissions"),
-                        read_table(spark, root, "job_results")).drop("build")
-
-
 _LEDGER_CTE = """
 latest AS (
   SELECT granule, arg_max(submission_id, (submitted_at, submission_id, batch, pos)) AS submission_id,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoal.functions.common import base_name, strip_suffix
 from shoal.operators.delivery import _CURRENT, DATA_SUFFIX, SIDECAR_SUFFIX, delivered_stems
 from shoal.session import run_dir
-from shoal.sources.tables import read_table, table_path
+from shoal.sources.tables import read_table
 
 
 def staged_products(files: DataFrame, uri_prefix: str) -> DataFrame:
@@ -46,14 +46,16 @@ def archive_handover(spark: SparkSession, root: str, out_dir: str | None = None,
     with the reason under ``held_back``.
     """
     out_dir = out_dir or run_dir(spark, "handover")
-    files = spark.read.parquet(table_path(root, "staged_files"))
+    files = read_table(spark, root, "staged_files")
     waiting = staged_products(files, uri_prefix).join(
         delivered_stems(read_table(spark, root, "responses")), "stem", "left_anti")
-    waiting.write.parquet(f"{out_dir}/products")
+    waiting.write.mode("overwrite").parquet(f"{out_dir}/products")
     waiting = spark.read.parquet(f"{out_dir}/products")
     ready = waiting.where("reason is null").drop("reason")
-    ready.select(F.to_json(F.struct("product", "files"))).write.text(f"{out_dir}/notices")
-    waiting.where("reason is not null").select("stem", "reason").write.parquet(f"{out_dir}/held_back")
+    ready.select(F.to_json(F.struct("product", "files"))).write.mode("overwrite") \
+        .text(f"{out_dir}/notices")
+    waiting.where("reason is not null").select("stem", "reason").write.mode("overwrite") \
+        .parquet(f"{out_dir}/held_back")
     return ready
 
 

@@ -58,9 +58,9 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
         # summarised again when asked.
         run = int(log.agg(F.max("run_id")).first()[0] or 0) + 1
         latest = log.groupBy("granule").agg(F.max("run_id").alias("run_id"))
-        errs = None
-        if reprocess_errors and path_exists(spark, err_path):
-            errs = spark.read.parquet(err_path).join(latest, ["granule", "run_id"], "left_semi")
+        # Errors are read from the log itself, so a run that stopped before it listed
+        # them leaves none unnoticed.
+        errs = summary_errors(current_summary(log)) if reprocess_errors else None
         todo = incremental_todo(products, latest, errs, reprocess_errors)
     # Numbers of equal length sort as text, so the greatest is the newest run.
     run_id = f"{run:012d}"
@@ -69,8 +69,8 @@ def summarize_increment(products: DataFrame, granules: DataFrame, out_dir: str,
     written = spark.read.parquet(log_path).where(F.col("run_id") == run_id)
     if csv_dir:
         append_summary_csv(written.select(*SUMMARY_COLUMNS), csv_dir)
-    summary_errors(written).withColumn("run_id", F.lit(run_id)) \
-        .write.mode("append").parquet(err_path)
+    summary_errors(current_summary(spark.read.parquet(log_path))) \
+        .write.mode("overwrite").parquet(err_path)
     return {"summary": log_path, "errors": err_path, "run_id": run_id}
 
 

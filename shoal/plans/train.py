@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoal.operators.classify import agreement
 from shoal.operators.learned import fit_forest, model_features, score
 from shoal.session import cut_lineage, run_dir
-from shoal.sources.tables import table_path
+from shoal.sources.tables import read_table
 
 SEGMENT_M = 20.0
 FOLDS = 3
@@ -36,19 +36,21 @@ def train_and_score(photons: DataFrame, out_dir: str, folds: int = FOLDS) -> dic
     rows = cut_lineage(labelled_features(photons, folds))
     paths = {name: f"{out_dir}/{name}" for name in ("model", "scored", "folds")}
     for fold in range(folds):
+        # The first fold replaces what an earlier run has left.
+        mode = "append" if fold else "overwrite"
         model = fit_forest(rows.where(F.col("fold") != fold))
         score(model, rows.where(F.col("fold") == fold)).select(
             "photon_id", "granule", "beam", "fold", "label_class", "class_ph", "confidence") \
-            .write.mode("append").parquet(paths["scored"])
+            .write.mode(mode).parquet(paths["scored"])
         scored = photons.sparkSession.read.parquet(paths["scored"]).where(F.col("fold") == fold)
-        agreement(scored).withColumn("fold", F.lit(fold)).write.mode("append").parquet(paths["folds"])
-    fit_forest(rows).write().save(paths["model"])
+        agreement(scored).withColumn("fold", F.lit(fold)).write.mode(mode).parquet(paths["folds"])
+    fit_forest(rows).write().overwrite().save(paths["model"])
     return paths
 
 
 def train_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every hand-labelled photon with the class and sea-floor probability that a model
     gives it which never saw its beam."""
-    photons = spark.read.parquet(table_path(root, "labelled_photons"))
+    photons = read_table(spark, root, "labelled_photons")
     paths = train_and_score(photons, out_dir or run_dir(spark, "classifier"))
     return spark.read.parquet(paths["scored"])

@@ -58,6 +58,19 @@ JOB_STATES = struct(("job_id", S), ("submission_id", S), ("state", S), ("observe
 
 RESPONSES = struct(("shard", S), ("seq", L), ("arrival", TS), ("data", BIN))
 
+LABELLED_PHOTONS = struct(
+    ("photon_id", L), ("granule", S), ("beam", S), ("spot", I), ("time_ns", L), ("lat_ph", D),
+    ("lon_ph", D), ("x_atc", D), ("y_atc", F), ("ellipse_h", F), ("geoid_corr_h", F),
+    ("quality_ph", I), ("label_class", B),
+)
+
+STAGED_FILES = struct(("object_key", S), ("content", BIN), ("stored_at", TS))
+
+UNCERTAINTY_CASES = struct(
+    ("case_id", L), ("angle", I), ("depth", D), ("surface_roughness", D), ("kd", D),
+    ("measured_tvu", D), ("measured_thu", D),
+)
+
 TABLES = {
     "photons": PHOTONS,
     "products": PRODUCTS,
@@ -71,6 +84,9 @@ TABLES = {
     "job_results": JOB_RESULTS,
     "job_states": JOB_STATES,
     "responses": RESPONSES,
+    "labelled_photons": LABELLED_PHOTONS,
+    "staged_files": STAGED_FILES,
+    "uncertainty_cases": UNCERTAINTY_CASES,
 }
 
 # Beam names of a granule, in the order the six spots are numbered.

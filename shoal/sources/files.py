@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from shoal.functions.common import base_name
 from shoal.session import local_path, ship_package
+from shoal.sources.tables import read_table
 
 CHECKSUM_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -120,7 +121,7 @@ def name_of(key: str = "object_key") -> F.Column:
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
     """Files waiting for delivery: the copy of each name that was staged last."""
-    files = spark.read.parquet(f"{root}/staged_files.parquet").withColumn("name", name_of())
+    files = read_table(spark, root, "staged_files").withColumn("name", name_of())
     last = files.groupBy("name").agg(F.max(F.struct("stored_at", "object_key")).alias("last"))
     return files.join(last.select("name", "last.*"), ["name", "stored_at", "object_key"]) \
         .dropDuplicates(["name"])

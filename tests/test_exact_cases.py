@@ -80,7 +80,7 @@ def test_conformance_reports_a_changed_formula(spark, roots):
     cases = measured_cases(spark.read.parquet(f"{root}/uncertainty_cases.parquet"))
 
     def misses(cube):
-        return conformance(cases, cube).agg(F.sum("horizontal_misses")).first()[0]
+        return conformance(cases, cube).agg(F.sum("thu_misses")).first()[0]
 
     assert misses(cube) < 45 < misses(cube.withColumn("thu_a", F.col("thu_a") * 2))
 

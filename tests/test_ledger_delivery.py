@@ -6,7 +6,6 @@ from shoal.operators import delivery, ledger
 from tests.conftest import assert_same
 
 CASES = [
-    (ledger.track_batch_jobs, ledger.TRACK_BATCH_JOBS_SQL, ["granule"]),
     (ledger.status_report, ledger.STATUS_REPORT_SQL, ["status"]),
     (ledger.job_durations, ledger.JOB_DURATIONS_SQL, ["build"]),
     (ledger.submission_rollup, ledger.SUBMISSION_ROLLUP_SQL, ["submission_id"]),

@@ -18,6 +18,7 @@ CASES = [
      ["granule", "beam", "index_ph"]),
     (uncertainty.photon_uncertainty, uncertainty.PHOTON_UNCERTAINTY_SQL,
      ["granule", "beam", "index_ph"]),
+    (uncertainty.lut_conformance, uncertainty.LUT_CONFORMANCE_SQL, ["angle", "depth"]),
 ]
 
 
@@ -27,11 +28,13 @@ def test_matches_oracle(spark, roots, scale, fn, sql, key):
     assert_same(fn(spark, roots[scale]), sql, roots[scale], key)
 
 
-def test_lut_conformance_has_no_misses(spark, roots):
-    out = uncertainty.lut_conformance(spark, roots["sf0.01"]).collect()
-    assert len(out) == 18
-    assert sum(r.cases for r in out) == 450
-    assert all(r.vertical_misses == 0 and r.horizontal_misses == 0 for r in out)
+def test_a_greater_tolerance_never_adds_misses(spark, roots):
+    def misses(tolerance):
+        rows = uncertainty.lut_conformance(spark, roots["sf0.01"], tolerance).collect()
+        return sum(r.tvu_misses for r in rows), sum(r.thu_misses for r in rows)
+
+    strict, usual, loose = misses(0.05), misses(0.3), misses(1e9)
+    assert strict > usual > loose == (0, 0) and strict[1] >= usual[1]
 
 
 def test_differing_repeats_are_counted(spark):

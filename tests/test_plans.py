@@ -157,12 +157,12 @@ def test_errors_are_summarised_again_only_when_asked(spark, roots):
     root, out = roots["sf0.01"], fresh()
     products = read_table(spark, root, "products")
     granules = read_table(spark, root, "granules")
-    first = summarize.summarize_increment(products, granules, out)
+    summarize.summarize_increment(products, granules, out)
     g = products.select("granule").orderBy("granule").first().granule
-    # A made-up error entry for the test, as if that granule's run had failed a check.
-    spark.createDataFrame([(g, "gt1l", "made-up failure", first["run_id"])],
-                          "granule string, beam string, reason string, run_id string") \
-        .write.mode("append").parquet(f"{out}/errors")
+    # A made-up summary row for the test: its region couldn't be read.
+    spark.read.parquet(f"{out}/summary").where(F.col("granule") == g).limit(1).withColumns(
+        {"region": F.lit(None).cast("int"), "beam": F.lit("made up")}) \
+        .write.mode("append").parquet(f"{out}/summary")
     summarize.summarize_increment(products, granules, out)
     log = spark.read.parquet(f"{out}/summary")
     assert log.select("run_id").distinct().count() == 1
