@@ -31,6 +31,12 @@ def labelled_features(photons: DataFrame, folds: int = FOLDS) -> DataFrame:
     return model_features(keyed).join(beams, ["granule", "beam"])
 
 
+def save_model(rows: DataFrame, path: str) -> str:
+    """Fit the classifier on all labelled features and save it."""
+    fit_forest(rows).write().overwrite().save(path)
+    return path
+
+
 def train_and_score(photons: DataFrame, out_dir: str, folds: int = FOLDS) -> dict:
     """Write the final model, the scored photons and each fold's agreement and recall."""
     rows = cut_lineage(labelled_features(photons, folds))
@@ -44,7 +50,7 @@ def train_and_score(photons: DataFrame, out_dir: str, folds: int = FOLDS) -> dic
             .write.mode(mode).parquet(paths["scored"])
         scored = photons.sparkSession.read.parquet(paths["scored"]).where(F.col("fold") == fold)
         agreement(scored).withColumn("fold", F.lit(fold)).write.mode(mode).parquet(paths["folds"])
-    fit_forest(rows).write().overwrite().save(paths["model"])
+    save_model(rows, paths["model"])
     return paths
 
 
