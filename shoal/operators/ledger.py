@@ -9,7 +9,7 @@ missing or unreadable (to be rerun).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,31 +35,45 @@ def parse_result(body: str | F.Column = "body") -> F.Column:
     return F.from_json(body if isinstance(body, F.Column) else F.col(body), RESULT_SCHEMA)
 
 
-def fold_results(submissions: DataFrame, job_results: DataFrame) -> DataFrame:
-    """Ledger row of each submitted granule after its latest submission."""
-    latest = (submissions.groupBy("granule")
-              .agg(F.max_by(F.struct("submission_id", "batch", "pos"),
-                            F.struct("submitted_at", "submission_id", "batch", "pos"))
-                   .alias("s"))
-              .select("granule", "s.submission_id", "s.batch", "s.pos"))
+def judged(attempts: DataFrame, job_results: DataFrame) -> DataFrame:
+    """Add what became of each attempt, from the result document of its batch and position."""
     results = (job_results.dropDuplicates(["batch", "pos"])
                .select("batch", "pos", is_json_object("body").alias("is_object"),
                        parse_result("body").alias("r")))
-    joined = latest.join(results, ["batch", "pos"], "left")
+    joined = attempts.join(results, ["batch", "pos"], "left")
     readable = (F.coalesce(F.col("is_object"), F.lit(False)) & F.col("r.status").isNotNull()
                 & F.col("r.start").isNotNull() & F.col("r.stop").isNotNull())
     status = (F.when(~readable, "error").when(~F.col("r.status"), "empty")
               .otherwise("output"))
     duration = (F.when(status == "output", F.col("r.stop") - F.col("r.start"))
                 .when(status == "empty", F.lit(0.0)))
-    messages = F.when(readable, F.coalesce(F.col("r.messages"), F.array().cast("array<string>"))) \
-        .otherwise(F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
     return joined.select(
-        "granule", "submission_id", "batch", F.col("pos").cast("int").alias("pos"),
-        status.alias("status"), duration.alias("duration"),
+        *attempts.columns, status.alias("status"), duration.alias("duration"),
         F.when(status == "output", F.col("r.output")).alias("output"),
-        messages.alias("messages"), (status == "error").alias("rerun"),
-        F.when(status == "output", F.col("r.build")).alias("build"))
+        F.when(readable, F.coalesce(F.col("r.messages"), none)).otherwise(none).alias("messages"),
+        (status == "error").alias("rerun"), F.when(status == "output", F.col("r.build")).alias("build"),
+        F.when(readable, F.col("r.stop")).alias("stop"))
+
+
+def fold_results(submissions: DataFrame, job_results: DataFrame) -> DataFrame:
+    """Ledger row of each submitted granule after its latest submission."""
+    latest = (submissions.groupBy("granule")
+              .agg(F.max_by(F.struct("submission_id", "batch", "pos"),
+                            F.struct("submitted_at", "submission_id", "batch", "pos"))
+                   .alias("s"))
+              .select("granule", "s.submission_id", "s.batch", F.col("s.pos").cast("int").alias("pos")))
+    return judged(latest, job_results).drop("stop")
+
+
+def attempt_history(submissions: DataFrame, job_results: DataFrame) -> DataFrame:
+    """Every attempt at every granule with its own result, and when the next one replaced it."""
+    order = Window.partitionBy("granule").orderBy("submitted_at", "submission_id", "batch", "pos")
+    attempts = submissions.dropDuplicates(["batch", "pos"]).withColumns({
+        "attempt": F.row_number().over(order), "replaced_at": F.lead("submitted_at").over(order)})
+    return judged(attempts, job_results).select(
+        "granule", "attempt", "submission_id", "batch", F.col("pos").cast("int").alias("pos"),
+        "submitted_at", "status", "duration", "output", "stop", "replaced_at")
 
 
 _LEDGER_CTE = """
@@ -99,6 +113,26 @@ ledger AS (
 )
 """
 
+LEDGER_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT ON (batch, pos) * FROM submissions),
+r AS (SELECT DISTINCT ON (batch, pos) batch, pos, CASE WHEN json_valid(body) THEN body END AS body FROM job_results),
+a AS (
+  SELECT s.*, row_number() OVER w AS attempt, lead(submitted_at) OVER w AS replaced_at, body,
+         coalesce(json_type(body) = 'OBJECT' AND json_type(body, '$.status') = 'BOOLEAN'
+                  AND json_type(body, '$.start') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                  AND json_type(body, '$.stop') IN ('UBIGINT', 'BIGINT', 'DOUBLE'), false) AS readable
+  FROM s LEFT JOIN r USING (batch, pos)
+  WINDOW w AS (PARTITION BY granule ORDER BY submitted_at, submission_id, batch, pos)
+),
+t AS (SELECT *, readable AND (body->>'$.status')::BOOLEAN AS made,
+             CASE WHEN readable THEN (body->>'$.stop')::DOUBLE END AS stop FROM a)
+SELECT granule, attempt::INT AS attempt, submission_id, batch, pos::INT AS pos, submitted_at,
+       CASE WHEN NOT readable THEN 'error' WHEN made THEN 'output' ELSE 'empty' END AS status,
+       CASE WHEN made THEN stop - (body->>'$.start')::DOUBLE WHEN readable THEN 0.0 END AS duration,
+       CASE WHEN made THEN body->>'$.output' END AS output, stop, replaced_at
+FROM t
+"""
+
 TRACK_BATCH_JOBS_SQL = "WITH " + _LEDGER_CTE + """
 SELECT granule, submission_id, batch, pos, status, duration, output, messages, rerun FROM ledger
 """
@@ -188,26 +222,3 @@ def read_result_files(spark: SparkSession, run_dir: str, batch: str) -> DataFram
     pos = F.regexp_extract(F.col("_metadata.file_name"), r"^result([0-9]+)\.json$", 1)
     return docs.select(F.lit(batch).alias("batch"), pos.cast("int").alias("pos"),
                        F.col("value").alias("body")).where(F.col("pos").isNotNull())
-
-
-def ledger_merge(ledger: DataFrame, submitted: DataFrame, results: DataFrame) -> DataFrame:
-    """Upsert into a ledger: a new submission resets its granule to ``pending``
-    (with its batch and position), and a result overwrites the fields it
-    carries.  ``results`` holds ledger-shaped rows of the granules whose result
-    documents were read; rows still ``error`` afterwards are the reruns.
-    """
-    cols = ["granule", "submission_id", "batch", "pos", "status", "duration", "output",
-            "messages", "rerun"]
-    sub = submitted.select("granule", "submission_id", "batch", "pos").dropDuplicates(["granule"])
-    reset = sub.select("granule", "submission_id", "batch", F.col("pos").cast("int").alias("pos"),
-                       F.lit("pending").alias("status"), F.lit(None).cast("double").alias("duration"),
-                       F.lit(None).cast("string").alias("output"),
-                       F.array().cast("array<string>").alias("messages"),
-                       F.lit(False).alias("rerun"))
-    old = ledger.select(*cols).alias("o")
-    step = old.join(reset.alias("s"), "granule", "full_outer").select(
-        "granule", *[F.coalesce(F.col(f"s.{c}"), F.col(f"o.{c}")).alias(c) for c in cols[1:]])
-    new = results.select(*cols).alias("r")
-    merged = step.alias("m").join(new, "granule", "full_outer").select(
-        "granule", *[F.coalesce(F.col(f"r.{c}"), F.col(f"m.{c}")).alias(c) for c in cols[1:]])
-    return merged.withColumn("rerun", F.col("status") == "error")

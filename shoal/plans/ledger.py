@@ -11,6 +11,8 @@ stop writes the same ledger again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,16 @@ from shoal.sources.tables import read_table
 SNAPSHOT_PREFIX = "snapshot="
 
 
-def _snapshots(spark: SparkSession, ledger_dir: str) -> list[int]:
-    """Numbers of the snapshots written under ``ledger_dir``.
+def _snapshots(spark: SparkSession, ledger_dir: str) -> list[str]:
+    """Names of the snapshots written under ``ledger_dir``, oldest first.
 
     A snapshot becomes visible only when its write job commits, so the
     partition values of the folder are exactly the complete snapshots.
     """
     if not path_exists(spark, ledger_dir):
         return []
-    # One row per snapshot: a handful of integers.
-    rows = spark.read.parquet(ledger_dir).select("snapshot").distinct().collect()
-    return sorted(int(r.snapshot) for r in rows)
+    # One row per snapshot: a handful of names.
+    return sorted(r.snapshot for r in spark.read.parquet(ledger_dir).select("snapshot").distinct().collect())
 
 
 def ledger_with_pending(submissions: DataFrame, job_results: DataFrame,
@@ -53,11 +54,14 @@ def ledger_with_pending(submissions: DataFrame, job_results: DataFrame,
 
 
 def write_snapshot(ledger: DataFrame, ledger_dir: str) -> str:
-    """Write ``ledger`` as the next snapshot; returns its path."""
-    spark = ledger.sparkSession
-    taken = _snapshots(spark, ledger_dir)
-    path = f"{ledger_dir}/{SNAPSHOT_PREFIX}{(taken[-1] + 1 if taken else 1):06d}"
-    ledger.write.mode("overwrite").parquet(path)
+    """Write ``ledger`` as the next snapshot; returns its path.
+
+    Runs at the same time may take the same number, but never the same name.
+    """
+    taken = _snapshots(ledger.sparkSession, ledger_dir)
+    number = int(taken[-1].split("-")[0]) + 1 if taken else 1
+    path = f"{ledger_dir}/{SNAPSHOT_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+    ledger.write.parquet(path)
     return path
 
 
@@ -65,7 +69,7 @@ def latest_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     taken = _snapshots(spark, ledger_dir)
     if not taken:
         raise ValueError(f"no ledger snapshot under {ledger_dir}")
-    return spark.read.parquet(f"{ledger_dir}/{SNAPSHOT_PREFIX}{taken[-1]:06d}")
+    return spark.read.parquet(f"{ledger_dir}/{SNAPSHOT_PREFIX}{taken[-1]}")
 
 
 def update_ledger(spark: SparkSession, root: str, ledger_dir: str | None = None,

@@ -3,9 +3,14 @@
 import pytest
 
 from shoal.operators import delivery, ledger
+from shoal.plans import history
+from shoal.plans import ledger as ledger_job
+from shoal.sources.tables import read_table
 from tests.conftest import assert_same
 
 CASES = [
+    (ledger_job.track_batch_jobs, ledger.TRACK_BATCH_JOBS_SQL, ["granule"]),
+    (history.ledger_history, ledger.LEDGER_HISTORY_SQL, ["batch", "pos"]),
     (ledger.status_report, ledger.STATUS_REPORT_SQL, ["status"]),
     (ledger.job_durations, ledger.JOB_DURATIONS_SQL, ["build"]),
     (ledger.submission_rollup, ledger.SUBMISSION_ROLLUP_SQL, ["submission_id"]),
@@ -55,8 +60,8 @@ def test_ledger_snapshots_repeat_and_accumulate(spark, roots):
     rows1 = sorted(tuple(r) for r in first.collect())
     second = job.update_ledger(spark, root, out, use_job_states=False)
     assert sorted(tuple(r) for r in second.collect()) == rows1
-    assert job._snapshots(spark, out) == [1, 2]
-    want = L.track_batch_jobs(spark, root)
+    assert [s[:7] for s in job._snapshots(spark, out)] == ["000001-", "000002-"]
+    want = L.fold_results(read_table(spark, root, "submissions"), read_table(spark, root, "job_results"))
     assert sorted(r.granule for r in first.collect()) == sorted(r.granule for r in want.collect())
 
 

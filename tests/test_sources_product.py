@@ -57,7 +57,7 @@ def test_calendar_periods(spark):
     assert rows[0].file_name == "V20190012019008.L3m_8D_KD.nc"
 
 
-def test_result_files_and_ledger_merge(spark):
+def test_result_files(spark):
     d = tempfile.mkdtemp(prefix="shoal-results-")
     # Made-up result documents for the test.
     with open(os.path.join(d, "result0.json"), "w") as f:
@@ -69,16 +69,9 @@ def test_result_files_and_ledger_merge(spark):
                                   ("s1", "b_0", 2, "ATL03_c.h5", t)], schemas.SUBMISSIONS)
     results = ledger.read_result_files(spark, d, "b_0")
     folded = ledger.fold_results(subs, results).drop("build")
-    read = folded.join(results.select("batch", "pos"), ["batch", "pos"], "left_semi")
-    empty = folded.where("false")
-    merged = {r.granule: r for r in ledger.ledger_merge(empty, subs, read).collect()}
-    assert merged["ATL03_a.h5"].status == "output" and merged["ATL03_a.h5"].duration == 3.0
-    assert merged["ATL03_b.h5"].status == "error" and merged["ATL03_b.h5"].rerun
-    assert merged["ATL03_c.h5"].status == "pending"
-    again = {r.granule: r.status for r in ledger.ledger_merge(
-        ledger.ledger_merge(empty, subs, read), subs.where(F.col("pos") == 1), read.where("false"))
-        .collect()}
-    assert again == {"ATL03_a.h5": "output", "ATL03_b.h5": "pending", "ATL03_c.h5": "pending"}
+    got = {r.granule: (r.status, r.duration, r.rerun) for r in folded.collect()}
+    assert got == {"ATL03_a.h5": ("output", 3.0, False), "ATL03_b.h5": ("error", None, True),
+                   "ATL03_c.h5": ("error", None, True)}
 
 
 def test_projection_and_union(spark, roots):
