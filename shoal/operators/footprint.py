@@ -23,8 +23,8 @@ def _parse_time(c: F.Column) -> F.Column:
                       F.try_to_timestamp(c))
 
 
-def footprints(granules: DataFrame, pad: float = DEFAULT_PAD) -> DataFrame:
-    """Padded bounding ring (five corners, six decimals) and time span per ATL03 granule.
+def extents(granules: DataFrame) -> DataFrame:
+    """Bounds and times of the raw extent record of every ATL03 granule.
 
     The record is valid when it parses with an even count of at least six
     numbers and both times.  A span wider than 180 degrees of longitude is
@@ -45,20 +45,24 @@ def footprints(granules: DataFrame, pad: float = DEFAULT_PAD) -> DataFrame:
         & F.col("b").isNotNull() & F.col("t").isNotNull(), F.lit(False))
     lon = F.filter("nums", lambda x, i: i % 2 == 0)
     lat = F.filter("nums", lambda x, i: i % 2 == 1)
-    g = g.select("granule", valid.alias("valid"), "b", "t",
-                 F.array_min(lon).alias("minlon"), F.array_max(lon).alias("maxlon"),
-                 F.array_min(lat).alias("minlat"), F.array_max(lat).alias("maxlat"))
+    wide = F.array_max(lon) - F.array_min(lon) > 180
+    return g.select("granule", valid.alias("valid"), "b", "t",
+                    F.when(valid, wide).otherwise(F.lit(False)).alias("crosses_antimeridian"),
+                    F.array_min(lon).alias("minlon"), F.array_max(lon).alias("maxlon"),
+                    F.array_min(lat).alias("minlat"), F.array_max(lat).alias("maxlat"))
+
+
+def footprints(granules: DataFrame, pad: float = DEFAULT_PAD) -> DataFrame:
+    """Padded bounding ring (five corners, six decimals) and time span per ATL03 granule."""
     x0, x1 = F.col("minlon") - pad, F.col("maxlon") + pad
     y0, y1 = F.col("minlat") - pad, F.col("maxlat") + pad
     ring = F.format_string("%.6f %.6f %.6f %.6f %.6f %.6f %.6f %.6f %.6f %.6f",
                            x0, y0, x1, y0, x1, y1, x0, y1, x0, y0)
-    return g.select(
+    return extents(granules).select(
         "granule", F.when(F.col("valid"), ring).alias("polygon"),
         F.when(F.col("valid"), F.col("b")).alias("begin_time"),
         F.when(F.col("valid"), F.col("t")).alias("end_time"),
-        F.when(F.col("valid"), (F.col("maxlon") - F.col("minlon")) > 180)
-        .otherwise(F.lit(False)).alias("crosses_antimeridian"),
-        "valid")
+        "crosses_antimeridian", "valid")
 
 
 def granule_footprint(spark: SparkSession, root: str) -> DataFrame:
