@@ -100,22 +100,6 @@ FROM p GROUP BY granule, beam
 """
 
 
-def approximate_uncertainty_ranges(products: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles from a bounded-memory sketch; ``n`` stays exact."""
-    p = distinct_photons(products).select(
-        "granule", "beam", nan_to_null("sigma_tvu").cast("double").alias("v"))
-    out = p.groupBy("granule", "beam").agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", [0.01, 0.99], accuracy).alias("q"))
-    return out.select("granule", "beam", "n", F.col("q")[0].alias("p01"),
-                      F.col("q")[1].alias("p99"))
-
-
-def uncertainty_range_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate 1st and 99th percentiles of vertical uncertainty per product granule and beam."""
-    return approximate_uncertainty_ranges(read_table(spark, root, "products"))
-
-
 def _bathy_latest(products: DataFrame, rows=None) -> DataFrame:
     return distinct_photons(latest_release(products, rows)).withColumn(
         "depth", P.depth().cast("double"))

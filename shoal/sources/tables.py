@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,48 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
-def photon_scan(spark: SparkSession, root: str, granules: list[str] | None = None,
+def photon_scan(photons: DataFrame, granules: list[str] | None = None,
                 beams: list[str] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Chosen beams and columns of chosen granules of the photons table.
+    """Chosen beams and columns of chosen granules of a photon table.
 
     The granule and beam lists become Parquet filters (pushed to the scan, and
     partition pruning when the table is partitioned by granule and beam); a
     beam a granule lacks is simply absent.  The photon key is always kept.
     """
-    df = read_table(spark, root, "photons")
     if granules is not None:
-        df = df.where(F.col("granule").isin(list(granules)))
+        photons = photons.where(F.col("granule").isin(list(granules)))
     if beams is not None:
-        df = df.where(F.col("beam").isin(list(beams)))
+        photons = photons.where(F.col("beam").isin(list(beams)))
     if columns:
-        df = df.select(*dict.fromkeys(["granule", "beam", "index_ph", *columns]))
-    return df
+        photons = photons.select(*dict.fromkeys(["granule", "beam", "index_ph", *columns]))
+    return photons
+
+
+SEGMENT = ("granule", "beam", "index_seg")
+
+
+def store_by_segment(photons: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Store distinct photons bucketed by 20 m segment, and return the stored table.
+
+    Spark knows how the table is dealt, so jobs that work by segment (classification, sea
+    surface, roughness) read it without a shuffle.  Segments are many and small, so no
+    bucket is much larger than others.  There should be at least as many as a session has
+    shuffle partitions, the default, or Spark deals photons anew when it joins them.
+    """
+    buckets = buckets or int(photons.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = f"photons_{uuid.uuid4().hex}"
+    (photons.repartition(buckets, *SEGMENT).dropDuplicates([*SEGMENT, "index_ph"])
+     .write.bucketBy(buckets, *SEGMENT).sortBy(*SEGMENT, "index_ph").option("path", path).saveAsTable(name))
+    return photons.sparkSession.table(name)
+
+
+def open_segment_store(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """Open a store that an earlier session wrote with as many ``buckets``."""
+    name = f"photons_{uuid.uuid4().hex}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.PHOTONS)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(SEGMENT)}) "
+              f"SORTED BY ({', '.join(SEGMENT)}, index_ph) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
 
 
 # Classes read from an earlier release: unclassified, sea floor, sea surface.

@@ -2,18 +2,24 @@
 
 The file sink with a checkpoint gives exactly-once output: a restarted query
 resumes after the last committed batch, so no record is written twice and
-none is skipped.
+none is skipped.  A record that the archive sends again is dropped, too, if it is
+read within ``REPEATS`` of the first time.  That counts from when records are read, not
+from when they arrived, so late records are never taken for old ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoal import schemas
 from shoal.operators.delivery import decode_responses
 from shoal.session import run_dir
 
 
+REPEATS = "30 days"
+
+
 def response_source(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
     """Response records arriving as Parquet files in ``source_dir``."""
@@ -31,7 +37,10 @@ def run_response_stream(spark: SparkSession, source_dir: str, out_dir: str,
     ``out_dir`` continues from the checkpoint.
     """
     out = f"{out_dir}/responses"
-    query = (decode_responses(response_source(spark, source_dir, glob, files_per_batch))
+    records = response_source(spark, source_dir, glob, files_per_batch)
+    once = (records.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REPEATS)
+            .dropDuplicatesWithinWatermark(["shard", "seq"]))
+    query = (decode_responses(once)
              .writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .option("path", out).trigger(availableNow=True).start())

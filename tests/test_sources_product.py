@@ -17,7 +17,7 @@ from tests.conftest import duck
 def test_photon_scan_prunes_and_filters(spark, roots):
     root = roots["sf0.01"]
     g = duck(root).execute("SELECT min(granule) FROM photons").fetchone()[0]
-    df = tables.photon_scan(spark, root, [g], ["gt1l", "gt3r"], ["x_atc"])
+    df = tables.photon_scan(tables.read_table(spark, root, "photons"), [g], ["gt1l", "gt3r"], ["x_atc"])
     assert df.columns == ["granule", "beam", "index_ph", "x_atc"]
     want = duck(root).execute(
         f"SELECT count(*) FROM photons WHERE granule = '{g}' AND beam IN ('gt1l', 'gt3r')"

@@ -47,6 +47,18 @@ def test_response_stream_restart_has_no_gaps_or_repeats(spark):
     assert bad.text is None and bad.valid is False
 
 
+def test_response_sent_twice_gives_one_row(spark):
+    # Made-up records: one comes again in a later file, and one arrived long before others.
+    src, out = fresh(), fresh()
+    for rows in ([("s1", 1, t(0)), ("s1", 2, t(1))], [("s1", 2, t(5)), ("s1", 3, t(0).replace(year=2020))],
+                 [("s1", 1, t(9)), ("s2", 1, t(9))]):
+        spark.createDataFrame([(*r, b"{}") for r in rows], schemas.RESPONSES).coalesce(1) \
+            .write.mode("append").parquet(src)
+        responses.run_response_stream(spark, src, out, files_per_batch=1)
+    got = spark.read.parquet(f"{out}/responses").select("shard", "seq").collect()
+    assert sorted(map(tuple, got)) == [("s1", 1), ("s1", 2), ("s1", 3), ("s2", 1)]
+
+
 def _listing(spark, rows, path):
     spark.createDataFrame(rows, schemas.OBJECTS).coalesce(1).write.mode("append").parquet(path)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from shoal.operators import summary
+from shoal.plans import overview
 from shoal.sources.tables import read_table
 from tests.conftest import assert_same, duck
 
@@ -37,7 +38,7 @@ def test_beam_statistics(spark, roots, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approximate_ranges_within_rank_error(spark, roots, scale):
     root = roots[scale]
-    got = {(r.granule, r.beam): r for r in summary.uncertainty_range_approx(spark, root).collect()}
+    got = {(r.granule, r.beam): r for r in overview.uncertainty_range_approx(spark, root).collect()}
     con = duck(root)
     rows = con.execute("""
         SELECT granule, beam, list_sort(list(v)) FROM (
