@@ -6,6 +6,7 @@ import os
 import struct
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -119,8 +120,26 @@ def test_geoparquet_files(spark, roots):
         assert (order, kind, x, y) == (1, 1, lon[0], lat[0])
 
 
+def test_only_committed_geoparquet_files_are_listed(tmp_path):
+    from shoal.sources.geoparquet import GeoParquetWriter
+    # Made-up photons of two granules; the first task runs twice, and one attempt is never committed.
+    rows = pa.RecordBatch.from_pydict({"granule": ["a.h5"] * 2 + ["b.h5"], "lon_ph": [1.0, 2.0, 3.0],
+                                       "lat_ph": [4.0, 6.0, 5.0]})
+    writer = GeoParquetWriter(str(tmp_path))
+    first, _, lost = (writer.write(iter([rows[:1], rows[1:]])) for _ in range(3))
+    writer.commit([first, None])
+    writer.abort([lost])
+    listed = pq.read_table(tmp_path / "_files").to_pylist()
+    assert [(f["granule"], f["photons"], f["path"]) for f in listed] == [
+        ("a.h5", 2, f"{tmp_path}/a.parquet"), ("b.h5", 1, f"{tmp_path}/b.parquet")]
+    for f in listed:
+        with open(f["path"], "rb") as file:
+            assert hashlib.sha256(file.read()).hexdigest() == f["checksum"]
+    assert sorted(p.name for p in tmp_path.glob("*.parquet")) == ["a.parquet", "b.parquet"]
+
+
 def test_geoparquet_refuses_empty(spark, roots):
-    from shoal.sources.sinks import geoparquet_sink
+    from shoal.sources.geoparquet import geoparquet_sink
     empty = read_table(spark, roots["sf0.01"], "products").where("false")
     with pytest.raises(ValueError):
         geoparquet_sink(empty, fresh())

@@ -4,6 +4,7 @@ per-beam function runner, against brute-force computations."""
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,21 @@ def test_kd_experiment_agrees_with_the_single_joins(spark, roots):
                   | ~F.col("met_v10m").eqNullSafe(F.col("w_v"))
                   | ~F.col("atl09_granule").eqNullSafe(F.col("w_g")))
     assert bad.count() == 0
+
+
+def test_a_long_beam_runs_in_several_tasks_with_the_same_result(spark, roots):
+    photons = read_table(spark, roots["sf0.01"], "photons")
+
+    def around(key, batches):
+        # Highest and lowest of a photon, three before it and two after it; the number of photons seen.
+        rows = [(i, h) for b in batches for i, h in zip(b["index_ph"].to_pylist(), b["ellipse_h"].to_pylist())]
+        near = [[h for _, h in rows[max(0, k - 3):k + 3]] for k in range(len(rows))]
+        yield pa.RecordBatch.from_pydict({"index_ph": pa.array([i for i, _ in rows], pa.int32()), "high": [
+            max(n) for n in near], "low": [min(n) for n in near], "seen": [len(rows)] * len(rows)})
+
+    schema = "index_ph int, high double, low double, seen long"
+    whole, cut = (apply.per_beam_apply(photons, around, schema, ["ellipse_h"], **more).toPandas().sort_values(
+        ["granule", "beam", "index_ph"]).reset_index(drop=True) for more in ({}, {"looks": (3, 2), "length": 50}))
+    assert whole.error.isna().all() and cut.error.isna().all()
+    assert whole.drop(columns="seen").equals(cut.drop(columns="seen"))
+    assert whole.seen.max() > 1000 and cut.seen.max() <= 55
