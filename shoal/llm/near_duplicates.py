@@ -16,13 +16,17 @@ from shoal.llm.components import components
 
 COORDINATES = 128
 TREES = 12
-SMALL_NODE = 40
+SMALL_NODE = 50
 BLOCK = 256
+IDS_A_TASK = 500_000
 MORE_LEVELS = 3
-MAX_DEPTH = 12
+# Sixteenths of all nodes that branch on two tokens: on the levels that everybody takes,
+# and further down.  Down there a pair at 0.8 then shares ever more nodes on average, so
+# that it is lost in less than one of a hundred cases at any depth.
+TWO_TOKENS, TWO_TOKENS_BELOW, BELOW = 4, 8, 3
 # Of 128 one-bit MinHashes, a pair of similarity s differs in (1 - s) * 64 on average.
-# At 0.8 that is 12.8 with a deviation of 3.4; this many are all but never exceeded.
-MAX_BITS = 30
+# At 0.8 that is 12.8 with a deviation of 3.4; more than this many are rarer than 1 in 5,000.
+MAX_BITS = 26
 
 _FACTORS, _OFFSETS = np.random.default_rng(17).integers(
     0, 2**32, (2, COORDINATES, 1), np.uint64).astype(np.uint32) | np.uint32(1)
@@ -45,7 +49,7 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, minhash, b0, b1): the set's size, a 128-bit
-    digest of it, its MinHash and the MinHash's lowest bits."""
+    digest of it, and sixteen bits and one bit of its MinHash in every coordinate."""
     def function(batch: pa.RecordBatch) -> dict:
         rows = []
         for text in batch["text"].to_pylist():
@@ -53,8 +57,10 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
             least = minhashes(shingles)
             # The lowest bits after one more scramble, so that they are balanced.
             bits = np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(bool))
+            # Sixteen bits tell tokens apart well enough to branch on them.
+            tokens = (mix(least.astype(np.uint64)) >> np.uint64(8)).astype(np.uint16)
             rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                         least.tobytes(), *map(int, bits.view(np.int64))))
+                         tokens.tobytes(), *map(int, bits.view(np.int64))))
         n, key, least, b0, b1 = zip(*rows)
         return {"doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()), "set_key": key,
                 "minhash": least, "b0": pa.array(b0, pa.int64()), "b1": pa.array(b1, pa.int64())}
@@ -67,10 +73,8 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
 def branch(node: np.ndarray, owner: np.ndarray, least: np.ndarray, level: int):
     """The children that every node passes its documents on to.
 
-    A node chooses one coordinate, and a second one in a quarter of the cases,
-    by a hash of the node alone; a document goes to the child named by its own
-    minwise token there.  At similarity 0.8 a pair then shares as many nodes on
-    the next level as on this one on average, so deep trees keep finding it.
+    A node chooses one coordinate, and sometimes a second one, by a hash of the node
+    alone; a document goes to the child named by its own minwise token there.
     """
     def child(salt: int, who: np.ndarray):
         pick = mix(node[who] + np.uint64(salt))
@@ -78,7 +82,8 @@ def branch(node: np.ndarray, owner: np.ndarray, least: np.ndarray, level: int):
         return mix(pick ^ (token.astype(np.uint64) << np.uint64(20))) + np.uint64(level), owner[who]
 
     every = np.arange(len(node))
-    second = every[mix(node + np.uint64(97)) % np.uint64(4) == 0] if level else every[:0]
+    share = 0 if not level else TWO_TOKENS if level < BELOW else TWO_TOKENS_BELOW
+    second = every[mix(node + np.uint64(97)) % np.uint64(16) < share]
     (first, one), (other, two) = child(1, every), child(2, second)
     return np.concatenate([first, other]), np.concatenate([one, two])
 
@@ -89,7 +94,7 @@ def grow(rows: DataFrame, levels: range) -> DataFrame:
     ``rows`` hold rep, home, minhash, b0, b1 and, below the roots, the node they are at.
     """
     def function(batch: pa.RecordBatch) -> dict:
-        least = np.frombuffer(b"".join(batch["minhash"].to_pylist()), np.uint32) \
+        least = np.frombuffer(b"".join(batch["minhash"].to_pylist()), np.uint16) \
             .reshape(-1, COORDINATES)
         if levels.start:
             node, owner = batch["node"].to_numpy().view(np.uint64), np.arange(len(least))
@@ -115,7 +120,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     """The pairs (a, b) whose full shingle sets are at least ``percent`` similar."""
     pairs = keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .distinct(), "pairs")
-    wanted = keep(pairs.select("a").union(pairs.select("b")).distinct(), "pair-ids")
+    ids = pairs.select("a").union(pairs.select("b")).distinct()
+    # Few files, so that Spark sees when the ids are few.
+    wanted = keep(ids.coalesce(math.ceil(pairs.count() / IDS_A_TASK) or 1), "pair-ids")
     # Only texts that stand in a pair are moved; Spark broadcasts the ids when they are few.
     texts = keep(docs.select(F.col("doc_id").cast("long").alias("a"), "text")
                  .join(wanted, "a").withColumn("digest", F.xxhash64("text"))
@@ -179,6 +186,12 @@ def linked_members(versus: DataFrame, members: DataFrame, texts: DataFrame, word
                 "linked")
 
 
+def at_home(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the component that each ``rep`` belongs to as far as ``links`` tell."""
+    joined = components(links).select(F.col("id").alias("rep"), "component")
+    return rows.join(joined, "rep", "left").withColumn("home", F.coalesce("component", "rep")).drop("component")
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all sets of ``percent`` similarity into their components.
 
@@ -200,8 +213,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(
             F.struct(draw, "rep", "home", "b0", "b1")).alias("pivot"))
         rows = keep(rows.join(nodes.where("n > 1"), "node"), "shared")
-        is_small = (F.col("n") <= SMALL_NODE) | F.lit(depth >= MAX_DEPTH)
-        small, large = rows.where(is_small).drop("n", "pivot"), rows.where(~is_small)
+        small, large = rows.where(F.col("n") <= SMALL_NODE), rows.where(F.col("n") > SMALL_NODE)
         pairs = small.alias("x").join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (
             F.col("x.rep") < F.col("y.rep")) & (F.col("x.home") != F.col("y.home"))
             & close("x", "y")).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
@@ -211,9 +223,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         links = found if links is None else keep(links.union(found), "links")
         if large.isEmpty():
             return links
-        joined = components(links).select(F.col("id").alias("rep"), "component")
-        rest = keep(large.select("node", "n", "rep", "b0", "b1").join(joined, "rep", "left").withColumn(
-            "home", F.coalesce("component", "rep")).drop("component"), "large")
+        rest = keep(at_home(large.select("node", "n", "rep", "b0", "b1"), links), "large")
         homes = rest.groupBy("node", "home").agg(F.count("*").alias("c"))
         tops = homes.groupBy("node").agg(F.max(F.struct("c", F.col("home").alias("top"))).alias("m"))
         rest = keep(rest.join(tops.select("node", "m.*"), "node").where("c < n"), "large")
