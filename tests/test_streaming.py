@@ -155,3 +155,32 @@ def test_dry_run_then_limit_and_products_delivered_meanwhile(spark, roots):
     result = {r.stem: r for r in delivery.delivery_result(spark, state, delivered).collect()}
     assert set(result) == {stems[0], stems[2]}
     assert result[stems[0]].completed_at == t(0) and result[stems[0]].data_size == 6
+
+
+def test_delivered_products_leave_and_old_batches_are_not_read_again(spark, roots):
+    # Made-up store listing and responses for the test: one product is delivered after
+    # the first run and listed again later; the sidecar of another comes two runs late.
+    stems = [f"ATL24_2025030{i}_00010203_006_01_001_01" for i in range(1, 3)]
+    none = read_table(spark, roots["sf0.01"], "responses").where("false")
+    answer = {"granule": f"{stems[0]}.h5", "response": {"status": "SUCCESS"}}
+    delivered = spark.createDataFrame([("s", 1, t(9), json.dumps(answer).encode())], schemas.RESPONSES)
+    src, state = fresh(), fresh()
+
+    def run(rows, responses):
+        if rows:
+            _listing(spark, rows, f"{src}/objects")
+        delivery.run_delivery_stream(spark, f"{src}/objects", responses, state, limit=5)
+        last = delivery.last_run(spark, state)["run"]
+        return {r.stem: r.sent for r in delivery.open_products(spark, state, last).collect()}
+
+    first = [(f"p/{stems[0]}.h5", 5, t(0), t(1)), (f"p/{stems[0]}.iso.xml", 1, t(0), t(2)),
+             (f"p/{stems[1]}.h5", 7, t(0), t(3))]
+    assert run(first, none) == {stems[0]: True, stems[1]: False}
+    assert run([], delivered) == {stems[1]: False}
+    # What the first run listed is no longer needed: emptied, it changes nothing.
+    listed = spark.read.parquet(f"{state}/listed/batch_id=0")
+    spark.createDataFrame([], listed.schema).write.mode("overwrite").parquet(f"{state}/listed/batch_id=0")
+    late = [(f"p/{stems[0]}.h5", 5, t(0), t(20)), (f"p/{stems[1]}.iso.xml", 2, t(0), t(21))]
+    assert run(late, delivered) == {stems[1]: True}
+    row, = delivery.delivery_result(spark, state, delivered).collect()
+    assert (row.stem, row.completed_at, row.data_size, row.sidecar_size) == (stems[1], t(21), 7, 2)
