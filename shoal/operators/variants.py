@@ -5,8 +5,8 @@ limits, window-major) and four roughness estimates (four window lengths).
 All windows are multiples of a 10 m base cell and aligned at x_atc = 0, so
 every base cell lies in exactly one window of each length.  The fits run on
 bin counts and surface heights reduced per window; the per-cell arrays are
-then attached to photons with one join on (granule, beam, cell), a key far
-finer than a beam, so no task holds a beam.
+then attached to photons with one join by 20 m segment, a key far finer than a
+beam, so no task holds a beam.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions import photons as P
 from shoal.functions.common import nan_to_null
-from shoal.operators.dedupe import distinct_photons
+from shoal.operators.dedupe import distinct_by_segment
 from shoal.operators.models import ROUGHNESS_FACTOR
 from shoal.session import cut_lineage
 from shoal.sources.tables import read_table
@@ -28,6 +28,7 @@ KD_WINDOWS = (50, 100, 200, 400, 800)
 KD_DEPTH_LIMITS = (10, 20, 40)
 ROUGHNESS_WINDOWS = (20, 40, 80, 160)
 BEAM = ["granule", "beam"]
+SEGMENT = [*BEAM, "index_seg"]
 
 
 def _windows(lengths: tuple[int, ...]) -> F.Column:
@@ -95,11 +96,20 @@ def cell_variants(photons: DataFrame, height: str = "ortho_h",
 
 
 def variants(photons: DataFrame, height: str = "ortho_h", surface: str = "surface_h") -> DataFrame:
-    """Photons with ``kd_variants`` (15) and ``roughness_variants`` (4) arrays."""
+    """Photons with ``kd_variants`` (15) and ``roughness_variants`` (4) arrays.
+
+    The values of the few cells that a 20 m segment touches come to its photons
+    together, so photons dealt by segment are not moved.
+    """
     cell = F.floor(F.col("x_atc") / BASE_CELL_M).cast("long")
-    return (photons.withColumn("cell", cell)
-            .join(cell_variants(photons, height, surface), BEAM + ["cell"], "left")
-            .drop("cell"))
+    values = F.struct("kd_variants", "roughness_variants")
+    by_segment = (photons.select(*SEGMENT, cell.alias("cell")).where("cell is not null").distinct()
+                  .join(cell_variants(photons, height, surface), BEAM + ["cell"])
+                  .groupBy(*SEGMENT).agg(F.map_from_entries(F.collect_list(
+                      F.struct("cell", values))).alias("by_cell")))
+    own = F.try_element_at("by_cell", cell)
+    return photons.join(by_segment, SEGMENT, "left").withColumns({
+        "kd_variants": own["kd_variants"], "roughness_variants": own["roughness_variants"]}).drop("by_cell")
 
 
 def variant_grid(spark: SparkSession) -> DataFrame:
@@ -114,6 +124,6 @@ def variant_grid(spark: SparkSession) -> DataFrame:
 def kd_variants(spark: SparkSession, root: str) -> DataFrame:
     """Kd and roughness variants of every distinct product photon."""
     # Read four times below (cells, two fits, the join back): checkpointed once.
-    p = cut_lineage(distinct_photons(read_table(spark, root, "products")).select(
-        *BEAM, "index_ph", "class_ph", "x_atc", "ortho_h", "surface_h"))
+    p = cut_lineage(distinct_by_segment(read_table(spark, root, "products").select(
+        *SEGMENT, "index_ph", "class_ph", "x_atc", "ortho_h", "surface_h")))
     return variants(p).select(*BEAM, "index_ph", "class_ph", "kd_variants", "roughness_variants")

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoal.functions.common import base_name
-from shoal.session import local_path, ship_package
+from shoal.functions.common import base_name, strip_suffix
+from shoal.operators.dedupe import sized_broadcast
+from shoal.session import local_path, run_dir, ship_package
 from shoal.sources.tables import read_table
 
+DATA_SUFFIX, SIDECAR_SUFFIX = ".h5", ".iso.xml"
+OLD_SIDECAR = "_001_01.iso.xml"
+
 CHECKSUM_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("size_bytes", T.LongType()),
@@ -68,25 +72,23 @@ def read_sidecars(spark: SparkSession, directory: str) -> DataFrame:
                        F.col("_metadata.file_name").alias("name"), F.col("value").alias("text"))
 
 
-def rewrite_sidecars(docs: DataFrame, converted: DataFrame, release: str = "002",
+def rewrite_sidecars(docs: DataFrame, stored: DataFrame, release: str = "002",
                      version: str = "01") -> DataFrame:
-    """Sidecars renamed to the next release, with the granule name and the release
-    strings replaced by literal text substitution.
+    """Release 001 sidecars (name, text) with their ``new_name`` in the next release, and
+    the names of the data file and the release replaced in their text.
 
-    ``converted`` lists names already present in the destination; those
-    sidecars are skipped.
+    Sidecars whose new name is among the ``stored`` names are left out.  Other columns
+    of ``docs`` stay.
     """
-    new_name = F.replace(F.col("name"), F.lit("_001_01.iso.xml"),
-                         F.lit(f"_{release}_{version}.iso.xml"))
-    old_granule = F.replace(F.col("name"), F.lit(".iso.xml"), F.lit(".h5"))
-    new_granule = F.replace(F.col("name"), F.lit("_001_01.iso.xml"),
-                            F.lit(f"_{release}_{version}.h5"))
-    out = docs.withColumn("new_name", new_name).join(
-        converted.select(F.col("name").alias("new_name")), "new_name", "left_anti")
-    text = F.replace(F.replace(F.col("text"), old_granule, new_granule),
-                     F.lit("<gco:CharacterString>001</gco:CharacterString>"),
+    stem = strip_suffix(F.col("name"), OLD_SIDECAR)
+    new_stem = F.concat(stem, F.lit(f"_{release}_{version}"))
+    text = F.replace(F.col("text"), F.concat(stem, F.lit("_001_01.h5")),
+                     F.concat(new_stem, F.lit(".h5")))
+    text = F.replace(text, F.lit("<gco:CharacterString>001</gco:CharacterString>"),
                      F.lit(f"<gco:CharacterString>{release}</gco:CharacterString>"))
-    return out.select("name", "new_name", text.alias("text"))
+    return (docs.where(F.col("name").endswith(OLD_SIDECAR))
+            .withColumns({"new_name": F.concat(new_stem, F.lit(SIDECAR_SUFFIX)), "text": text})
+            .join(stored.select(F.col("name").alias("new_name")), "new_name", "left_anti"))
 
 
 def write_sidecars(rewritten: DataFrame, directory: str) -> DataFrame:
@@ -115,33 +117,60 @@ def write_sidecars(rewritten: DataFrame, directory: str) -> DataFrame:
     return rewritten.select("new_name", "text").mapInArrow(write, schema)
 
 
-def name_of(key: str = "object_key") -> F.Column:
-    return base_name(key)
-
+def file_checksum(spark: SparkSession, root: str) -> DataFrame:
+    """SHA-256 digest and size of every staged product file and sidecar.
 
-def staged(spark: SparkSession, root: str) -> DataFrame:
-    """Files waiting for delivery: the copy of each name that was staged last."""
-    files = read_table(spark, root, "staged_files").withColumn("name", name_of())
-    last = files.groupBy("name").agg(F.max(F.struct("stored_at", "object_key")).alias("last"))
-    return files.join(last.select("name", "last.*"), ["name", "stored_at", "object_key"]) \
-        .dropDuplicates(["name"])
+    Files are hashed where they are read; no content is moved.
+    """
+    name, content = base_name("object_key"), F.coalesce("content", F.lit(b""))
+    return read_table(spark, root, "staged_files").where(
+        name.startswith("ATL24_") & (name.endswith(DATA_SUFFIX) | name.endswith(SIDECAR_SUFFIX))).select(
+        "object_key", F.octet_length(content).cast("long").alias("size"),
+        F.sha2(content, 256).alias("checksum"))
 
 
-def file_checksum(spark: SparkSession, root: str) -> DataFrame:
-    """SHA-256 digest and size of every staged product file and sidecar."""
-    return staged(spark, root).select(
-        "object_key", F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("size_bytes"),
-        F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("sha256"))
+FILE_CHECKSUM_SQL = """
+SELECT object_key, octet_length(coalesce(content, ''::BLOB)) AS size,
+       sha256(coalesce(content, ''::BLOB)) AS checksum
+FROM staged_files WHERE regexp_matches(object_key, '(^|/)ATL24_[^/]*(\\.h5|\\.iso\\.xml)$')
+"""
 
 
-def iso_xml_rewrite(spark: SparkSession, root: str) -> DataFrame:
+def iso_xml_rewrite(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Staged release 001 sidecars, renamed and rewritten for release 002.
 
-    Sidecars that are not UTF-8, or whose release 002 version is staged already,
-    are left out.
+    Of copies in several folders the one staged last counts.  Each text is written
+    under its new name in ``files`` of ``out_dir``.  Sidecars that are not UTF-8 are
+    listed under ``not_utf8`` instead; those that have a release 002 version already are
+    left out.  Copies are chosen by key, so only the chosen contents are read on.
     """
-    files = staged(spark, root)
-    text = F.col("content").cast("string")
-    docs = files.where(F.col("name").endswith("_001_01.iso.xml") & F.is_valid_utf8(text)) \
-        .select("name", text.alias("text"))
-    return rewrite_sidecars(docs, files.select("name"))
+    out_dir = out_dir or run_dir(spark, "sidecars")
+    files = read_table(spark, root, "staged_files").withColumn("name", base_name("object_key"))
+    old = files.where(F.col("name").startswith("ATL24_") & F.col("name").endswith(OLD_SIDECAR))
+    last = old.groupBy("name").agg(F.max(F.struct("stored_at", "object_key")).alias("last"))
+    content = F.coalesce("content", F.lit(b"")).cast("string")
+    docs = old.join(sized_broadcast(last.select(F.col("last.object_key"))), "object_key", "left_semi") \
+        .select("name", F.col("object_key").alias("source_key"), content.alias("text"))
+    rewritten = rewrite_sidecars(docs, files)
+    readable = F.is_valid_utf8("text")
+    rewritten.where(~readable).select("source_key").write.mode("overwrite").parquet(f"{out_dir}/not_utf8")
+    rewritten.where(readable).select("new_name", "source_key", "text") \
+        .write.mode("overwrite").parquet(f"{out_dir}/rewritten")
+    rewritten = spark.read.parquet(f"{out_dir}/rewritten")
+    write_sidecars(rewritten, f"{out_dir}/files").write.mode("overwrite").parquet(f"{out_dir}/written")
+    return rewritten.withColumnRenamed("new_name", "name")
+
+
+ISO_XML_REWRITE_SQL = """
+WITH f AS (SELECT *, regexp_extract(object_key, '[^/]*$') AS base FROM staged_files),
+old AS (
+  SELECT DISTINCT ON (base) base[1:-16] AS stem, object_key, TRY(decode(coalesce(content, ''::BLOB))) AS text
+  FROM f WHERE starts_with(base, 'ATL24_') AND ends_with(base, '_001_01.iso.xml')
+  ORDER BY stored_at DESC, object_key DESC
+)
+SELECT stem || '_002_01.iso.xml' AS name, object_key AS source_key,
+       replace(replace(text, stem || '_001_01.h5', stem || '_002_01.h5'),
+               '<gco:CharacterString>001</gco:CharacterString>',
+               '<gco:CharacterString>002</gco:CharacterString>') AS text
+FROM old WHERE text IS NOT NULL AND stem || '_002_01.iso.xml' NOT IN (SELECT base FROM f)
+"""

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from shoal.operators import enrich, models, photons, summary, uncertainty
+from shoal.operators import enrich, models, photons, summary, uncertainty, variants
 from shoal.sources import tables
 
 
@@ -43,3 +43,13 @@ def test_filters_reach_the_scan(spark, roots):
 def test_no_python_in_column_work(spark, roots, fn):
     p = plan(fn(spark, roots["sf0.01"]))
     assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
+
+
+def test_variants_reach_photons_without_moving_them(spark, roots):
+    p = plan(variants.kd_variants(spark, roots["sf0.01"]))
+    # Photons are read from the checkpoint and never exchanged whole: no exchange carries
+    # their number.
+    moved = [line for line in p.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("index_ph" in line for line in moved)
+    above = p[:p.index("Scan ExistingRDD")]
+    assert "Exchange" not in above
