@@ -32,6 +32,14 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def arrow_column(df: DataFrame, function, returns: str, *columns) -> Column:
     """A column computed by ``function(pa.Array, ...) -> pa.Array`` on the executors."""
     ship_package(df.sparkSession)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.llm.common import WORD, keep, read
+from shoal.llm.common import WORD, free_name, keep, read
 
 WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 
@@ -53,9 +53,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
     table stays empty.  Columns of ``docs`` with the names added are replaced.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
-    keyed = docs.select("source", "text", order.alias("_order"))
+    # Words are counted where the texts are read; only the counts are moved.
+    sizes = keep(with_size(docs.select("source", "text", order.alias("_order"))).drop("text"), "mix-sizes")
     # 4096 slices of the random order: the cut is found on slice totals first.
-    slices = keep(with_size(keyed).groupBy("source", F.shiftright("_order", 52).alias("_slice"))
+    slices = keep(sizes.groupBy("source", F.shiftright("_order", 52).alias("_slice"))
                   .agg(F.sum("size").alias("_size")), "mix-slices")
     sources = slices.groupBy("source").agg(F.sum("_size").alias("source_size"))
     if weights is None:
@@ -87,8 +88,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
 
     in_slice = cut(with_source(slices, targets.select("source", "_rest")), "_slice", "_rest") \
         .select("source", "_slice", F.col("_left").alias("_slice_rest"))
-    steps = with_size(with_source(keyed, in_slice)
-                      .where(F.shiftright("_order", 52) == F.col("_slice"))) \
+    steps = with_source(sizes, in_slice).where(F.shiftright("_order", 52) == F.col("_slice")) \
         .groupBy("source", "_order", "_slice_rest").agg(F.sum("size").alias("_size"))
     cuts = cut(steps, "_order", "_slice_rest").select(
         "source", F.col("_order").alias("_cut"), (F.col("_left") / F.col("_size")).alias("_part"))
@@ -96,12 +96,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5,
                 .select("source", "source_size", "target", "_whole", "_cut", "_part"), "mix-plan")
 
     plain = docs.drop("size", "source_size", "target", "taken")
-    out = with_source(with_size(plain), plan)
-    again = (F.when(order < F.col("_cut"), F.col("size"))
-             .when(order == F.col("_cut"), F.floor(F.col("size") * F.col("_part")))
+    key, name = free_name(plain, "plan_source"), free_name(plain, "plan")
+    packed = plan.select(F.col("source").alias(key), F.struct(*plan.columns).alias(name))
+    out, own = with_size(plain).join(packed, F.col("source").eqNullSafe(F.col(key))), F.col(name)
+    again = (F.when(order < own["_cut"], F.col("size"))
+             .when(order == own["_cut"], F.floor(F.col("size") * own["_part"]))
              .otherwise(0))
-    taken = (F.col("_whole") * F.col("size") + again).cast("long")
-    return out.withColumn("taken", taken).drop("_whole", "_cut", "_part")
+    taken = (own["_whole"] * F.col("size") + again).cast("long")
+    return out.withColumns({"source_size": own["source_size"], "target": own["target"],
+                            "taken": taken}).drop(key, name)
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
