@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.common import keep, read
+from shoal.llm.common import free_name, keep, read
 from shoal.llm.decontaminate import halves, leaked_items
 from shoal.llm.mixture import mix
 from shoal.llm.near_duplicates import without_near_duplicates
@@ -41,9 +41,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: a row for every time that it takes a document, with the
     number of words ``taken`` that time.  Documents it leaves out go."""
-    before = F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size")))
-    return (mix(docs).where("taken > 0").withColumn("_before", before)
-            .withColumn("taken", F.least("size", F.col("taken") - F.col("_before"))).drop("_before"))
+    mix_of = mix(docs).where("taken > 0")
+    before = free_name(mix_of, "before")
+    times = F.explode(F.sequence(F.lit(0).cast("long"), F.col("taken") - 1, F.col("size")))
+    return (mix_of.withColumn(before, times)
+            .withColumn("taken", F.least("size", F.col("taken") - F.col(before))).drop(before))
 
 
 STAGES = [
