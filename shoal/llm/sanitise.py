@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.common import arrow_column, keep, map_batches, read
+from shoal.llm.common import arrow_column, free_name, keep, map_batches, read
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -152,19 +152,20 @@ def sanitise(docs: DataFrame, generalise: float = 0.6, remove: float = 0.85) ->
     kinds may overlap; each is reported and the stretch is replaced once.
     A column ``clean`` of ``docs`` is replaced.
     """
-    terms = keep(revealing_terms(docs, generalise, remove)
-                 .groupBy(F.col("digest").alias("_digest"))
-                 .agg(F.collect_list(F.struct("term", "removed")).alias("_terms")), "text-terms")
+    docs = docs.drop("clean")
+    key, found = free_name(docs, "digest"), free_name(docs, "found_terms")
+    terms = keep(revealing_terms(docs, generalise, remove).groupBy("digest")
+                 .agg(F.collect_list(F.struct("term", "removed")).alias("terms")), "text-terms")
 
     def function(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array([replaced(t or "", {x["term"]: x["removed"] for x in terms or ()})
                          for t, terms in zip(texts.to_pylist(), lists.to_pylist())], CLEAN_TYPE)
 
-    clean = arrow_column(docs, function, CLEAN, "text", "_terms")
+    clean = arrow_column(docs, function, CLEAN, "text", found)
     # Texts that can't hold personal data stay as they are and are not moved.
-    docs, maybe = docs.drop("clean"), F.coalesce(F.col("text").rlike(_MAYBE), F.lit(False))
-    changed = (docs.where(maybe).withColumn("_digest", F.xxhash64("text"))
-               .join(terms, "_digest", "left").withColumn("clean", clean).drop("_digest", "_terms"))
+    maybe = F.coalesce(F.col("text").rlike(_MAYBE), F.lit(False))
+    changed = (docs.where(maybe).withColumn(key, F.xxhash64("text"))
+               .join(terms.toDF(key, found), key, "left").withColumn("clean", clean).drop(key, found))
     same = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.from_json(
         F.lit("[]"), "array<struct<kind: string, start: int, end: int>>").alias("spans"))
     return changed.unionByName(docs.where(~maybe).withColumn("clean", same))
