@@ -1,4 +1,4 @@
-"""Licences of files: tags, customary passages and TF-IDF cosine to known statements,
+"""Licences of files: tags, and TF-IDF cosine of headers and licence texts to known ones,
 then inheritance by folder."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoal.llm.common import keep
+from shoal.llm.common import free_name, keep
 
 # Customary notices by SPDX identifier.
 STATEMENTS = (
@@ -94,23 +94,33 @@ def line_terms(line: str | Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(f"({TERM})")))
 
 
-def licensed_lines(files: DataFrame, statements, least: float) -> DataFrame:
+def term_weights(files: DataFrame, known: set[str]) -> tuple[dict[str, float], float]:
+    """How much each known term weighs, and what a term of a single file would.
+
+    Terms weigh log(1 + N / n), n of the N files holding the term.  Whole texts of all
+    files are counted; only a row per known term is gathered.
+    """
+    held = F.array_intersect(line_terms("text"), F.array(*map(F.lit, sorted(known))))
+    counts = {r["term"]: r["count"] for r in files.select(F.explode(held).alias("term"))
+              .groupBy("term").count().collect()}
+    n = max(1, files.count())
+    return {t: math.log(1 + n / counts.get(t, 1)) for t in sorted(known)}, math.log(1 + n)
+
+
+def length(of: str, weights: Column, single: float) -> Column:
+    """Length of the TF-IDF vector of the terms in column ``of``."""
+    return F.sqrt(F.aggregate(of, F.lit(0.0), lambda s, t: s + F.pow(
+        F.coalesce(F.try_element_at(weights, t), F.lit(single)), 2)))
+
+
+def licensed_lines(files: DataFrame, statements, weight: dict[str, float], single: float,
+                   least: float) -> DataFrame:
     """(path, line, license, score) for lines at least ``least`` like a statement.
 
-    Terms weigh log(1 + N / n), n of the N files holding the term; a word that
-    no statement has weighs like one of a single file.
+    A word that no statement has weighs like one of a single file.
     """
     known = sorted({t for _, text in statements for t in terms(text)})
     lines = F.explode(F.split(F.coalesce("text", F.lit("")), "\n"))
-    # Counts of the statements' terms over the whole texts of all files.
-    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(
-        rf"(?<![a-z0-9.-])({'|'.join(sorted(map(re.escape, known), key=len, reverse=True))})"
-        r"(?![a-z0-9]|[.-][a-z0-9])")))
-    counts = {r["term"]: r["count"] for r in files.select(F.explode(held).alias("term"))
-              .groupBy("term").count().collect()}  # a row per known term
-    n = max(1, files.count())
-    weight = {t: term_weight(n, counts.get(t, 1)) for t in known}
-    single = term_weight(n, 1)
     norms = {text: sum(weight[t] ** 2 for t in terms(text)) ** 0.5 for _, text in statements}
     # A line without any of a statement's heaviest terms can't reach ``least``:
     # the others together are too light.
@@ -125,8 +135,7 @@ def licensed_lines(files: DataFrame, statements, least: float) -> DataFrame:
     weights = F.create_map(*[F.lit(x) for t in known for x in (t, weight[t])])
     found = files.select("path", lines.alias("line")).where(candidate) \
         .withColumn("terms", line_terms("line"))
-    each = F.transform("terms", lambda t: F.coalesce(F.try_element_at(weights, t), F.lit(single)))
-    norm = F.sqrt(F.aggregate(each, F.lit(0.0), lambda s, w: s + w * w))
+    norm = length("terms", weights, single)
 
     def cosine(text: str) -> Column:
         shared = F.array_intersect("terms", F.array(*map(F.lit, terms(text))))
@@ -139,29 +148,44 @@ def licensed_lines(files: DataFrame, statements, least: float) -> DataFrame:
         .select("path", "line", "best.license", "best.score")
 
 
-def runs(words: list[str]) -> list[str]:
-    return sorted({" ".join(words[i:i + RUN]) for i in range(len(words) - RUN + 1)})
-
-
-def licensed_passages(files: DataFrame, least: float) -> DataFrame:
+def licensed_passages(files: DataFrame, weight: dict[str, float], single: float,
+                      least: float) -> DataFrame:
     """(path, shared, license, score) for files that hold a known passage, however its
     lines are broken or marked as comments and whatever stands around it.
 
-    ``score`` is the share of the passage's six-word runs that the file has, at
-    least ``least``; ``shared`` is their number.
+    Six-word runs that a text shares with a passage tell where it would stand.  The
+    words there, as many as the passage has, are compared with it: ``score`` is the
+    cosine of their TF-IDF vectors, at least ``least``, and ``shared`` the weight they
+    have in common, times the cosine.
     """
-    known = [{"id": i, "license": name, "runs": runs(re.findall(TERM, text.lower()))}
-             for i, (name, text) in enumerate(PASSAGES)]
-    table = files.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(
-        known)), "array<struct<id: int, license: string, runs: array<string>>>"))) \
-        .select("id", "license", F.size("runs").alias("all"), F.explode("runs").alias("run"))
+    known = []
+    for i, (name, text) in enumerate(PASSAGES):
+        words = re.findall(TERM, text.lower())
+        known.append({"id": i, "license": name, "size": len(words), "terms": terms(text),
+                      "norm": sum(weight[t] ** 2 for t in terms(text)) ** 0.5,
+                      "runs": [{"run": " ".join(words[k:k + RUN]), "at": k}
+                               for k in range(len(words) - RUN + 1)]})
+    table = files.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(known)), (
+        "array<struct<id: int, license: string, size: int, terms: array<string>, norm: double, "
+        "runs: array<struct<run: string, at: int>>>>"))))
     words = F.regexp_extract_all(F.lower("text"), F.lit(f"({TERM})"))
+    texts = files.where(F.col("text").rlike(MAYBE_PASSAGE)).select(
+        "path", F.xxhash64("text").alias("digest"), words.alias("words"))
     run = F.transform("words", lambda w, i: F.array_join(F.slice("words", i + 1, RUN), " "))
-    return (files.where(F.col("text").rlike(MAYBE_PASSAGE)).select("path", words.alias("words"))
-            .select("path", F.explode(run).alias("run")).join(F.broadcast(table), "run")
-            .groupBy("path", "id", "license", "all").agg(F.count_distinct("run").alias("shared"))
-            .withColumn("score", F.col("shared") / F.col("all")).where(F.col("score") >= least)
-            .select("path", "shared", "license", "score"))
+    starts = (texts.select("digest", F.posexplode(run).alias("pos", "run"))
+              .join(F.broadcast(table.select("id", F.inline("runs"))), "run")
+              .groupBy("digest", "id", (F.col("pos") - F.col("at")).alias("start")).count()
+              .groupBy("digest", "id").agg(F.max_by("start", F.struct("count", "start")).alias("start")))
+    weights = F.create_map(*[F.lit(x) for item in weight.items() for x in item])
+    there = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("size"))
+    found = (texts.join(keep(starts, "licence-places"), "digest")
+             .join(F.broadcast(table.drop("runs")), "id").withColumn("there", F.array_distinct(there)))
+    dot = F.aggregate(F.array_intersect("there", "terms"), F.lit(0.0),
+                      lambda s, t: s + F.pow(F.try_element_at(weights, t), 2))
+    return (found.withColumn("dot", dot)
+            .withColumn("score", F.col("dot") / (length("there", weights, single) * F.col("norm")))
+            .where(F.col("score") >= least)
+            .select("path", (F.col("dot") * F.col("score")).alias("shared"), "license", "score"))
 
 
 def tagged(files: DataFrame) -> DataFrame:
@@ -170,10 +194,6 @@ def tagged(files: DataFrame) -> DataFrame:
         F.regexp_extract("text", TAG, 1), "-only|-or-later", "").alias("license"))
 
 
-def term_weight(files: int, count: int) -> float:
-    return math.log(1 + files / count)
-
-
 def folder(path: str) -> Column:
     return F.regexp_extract(path, "^(.*)/[^/]*$", 1)
 
@@ -182,16 +202,18 @@ def licenses(files: DataFrame, statements=STATEMENTS, least: float = 0.8) -> Dat
     """Add ``license``, ``score`` and ``origin`` to every file (path, text); text goes.
 
     A file that states a licence has that one (origin "header").  An SPDX tag counts
-    before a customary passage, of which the longest counts, and that before a
-    single line; of several lines the closest to its statement counts, ties by the
-    later name.  Other files take the licence that a licence file states in the nearest folder above
+    before a customary passage, of which the one with most in common counts, and that
+    before a single line; of several lines the closest to its statement counts, ties by
+    the later name.  Other files take the licence that a licence file states in the nearest folder above
     them or their own (origin "folder").  The rest, and files without a path,
     have nulls.  Null texts state nothing; repeated paths share what any of them states.
     """
     columns = ["path", "shared", "score", "license"]
-    found = licensed_lines(files, statements, least).withColumn("shared", F.lit(0).cast("long")) \
-        .select(columns).union(licensed_passages(files, least).select(columns)).union(
-        tagged(files).select("path", F.lit(2**62), F.lit(1.0), "license"))
+    weight, single = term_weights(files, {t for _, text in (*statements, *PASSAGES) for t in terms(text)})
+    found = licensed_lines(files, statements, weight, single, least) \
+        .withColumn("shared", F.lit(0.0)).select(columns) \
+        .union(licensed_passages(files, weight, single, least).select(columns)) \
+        .union(tagged(files).select("path", F.lit(float("inf")), F.lit(1.0), "license"))
     stated = keep(found.groupBy("path").agg(
         F.max(F.struct("shared", "score", "license")).alias("own")), "stated-licenses")
     name = F.regexp_extract("path", "([^/]*)$", 1)
@@ -204,10 +226,12 @@ def licenses(files: DataFrame, statements=STATEMENTS, least: float = 0.8) -> Dat
     folders = (files.where("path is not null").select(folder("path").alias("folder")).distinct()
                .select("folder", F.inline(above)).join(roots, "above").groupBy("folder")
                .agg(F.max_by("inherited", "depth").alias("inherited")))
-    from_folder = F.col("own").isNull() & F.col("inherited").isNotNull()
-    license = F.coalesce("own", "inherited")
-    return (files.drop("text", "license", "score", "origin").withColumn("folder", folder("path"))
-            .join(stated, "path", "left").join(keep(folders, "folder-licenses"), "folder", "left")
+    files = files.drop("text", "license", "score", "origin")
+    place, own, inherited = (free_name(files, n) for n in ("folder", "own", "inherited"))
+    from_folder = F.col(own).isNull() & F.col(inherited).isNotNull()
+    license = F.coalesce(own, inherited)
+    return (files.withColumn(place, folder("path")).join(stated.toDF("path", own), "path", "left")
+            .join(keep(folders, "folder-licenses").toDF(place, inherited), place, "left")
             .withColumns({"license": license["license"], "score": license["score"],
                           "origin": F.when(from_folder, "folder").when(license.isNotNull(), "header")})
-            .drop("folder", "own", "inherited"))
+            .drop(place, own, inherited))

@@ -216,3 +216,27 @@ def test_held_out_documents_are_ranked_well(spark, roots, query, label):
     rank, good = rows.score.rank(), rows[label] == 1
     area = (rank[good].sum() - good.sum() * (good.sum() + 1) / 2) / (good.sum() * (~good).sum())
     assert area > 0.93
+
+
+def test_columns_of_the_input_keep_their_names_and_values(spark):
+    # Made-up rows for the test; their columns have names that the operators use inside.
+    extra = ["digest", "found_terms", "plan", "plan_source", "before", "folder", "own", "inherited",
+             "_digest", "_cut", "words"]
+    rows = docs(spark, [(1, "Mail a@b.example now"), (2, None), (3, "Released under the MIT License.")]) \
+        .withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra})
+    files = rows.withColumn("path", F.concat(F.lit("x/"), "doc_id"))
+    for out in (sanitise.sanitise(rows), mixture.mix(rows), corpus_pipeline.mixed(spark, rows, ""),
+                licenses.licenses(files)):
+        got = out.collect()
+        assert got and all(r[c] == f"{c}{r.doc_id}" for r in got for c in extra)
+
+
+def test_a_changed_licence_text_is_known_by_its_cosine(spark):
+    text = dict(licenses.PASSAGES)["MIT"].replace("Software", "Library").replace("free of charge", "gratis")
+    other = " ".join(sorted(set(text.split())))
+    out = licenses.licenses(spark.createDataFrame(
+        [("a/LICENSE", f"Preface of the work.\n{text}\nMore."), ("b/LICENSE", other)],
+        "path string, text string"))
+    got = {r.path: r for r in out.collect()}
+    assert got["a/LICENSE"].license == "MIT" and 0.8 <= got["a/LICENSE"].score < 1
+    assert got["b/LICENSE"].license is None
