@@ -23,7 +23,7 @@ from shoal.functions.common import base_name, strip_suffix
 from shoal.operators.delivery import DATA_SUFFIX, SIDECAR_SUFFIX, delivered_stems, notice_json, \
     notices
 from shoal.session import path_exists, run_dir
-from shoal.sources.tables import read_table
+from shoal.sources.tables import read_table, stream_path
 
 
 def listed_products(listing: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def delivery_stream(spark: SparkSession, root: str, state_dir: str | None = None
     """Stream the objects listing of ``root``; a dry run by default (limit 0)."""
     state_dir = state_dir or run_dir(spark, "delivery")
     responses = read_table(spark, root, "responses")
-    run_delivery_stream(spark, root, responses, state_dir, limit, glob="objects.parquet")
+    run_delivery_stream(spark, stream_path(root, "objects"), responses, state_dir, limit, glob="*")
     return delivery_result(spark, state_dir, responses)
 
 

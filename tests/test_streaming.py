@@ -115,6 +115,16 @@ def test_delivery_stream_dry_run_sends_nothing(spark, roots):
     assert not any(r.sent for r in rows)
 
 
+def test_delivery_stream_reads_a_listing_stored_as_a_folder(spark):
+    # Made-up store listing for the test: the files of a product are listed in different files.
+    root, stem = fresh(), "ATL24_20250301_00010203_006_01_001_01"
+    spark.createDataFrame([], schemas.RESPONSES).write.parquet(f"{root}/responses.parquet")
+    _listing(spark, [(f"p/{stem}.h5", 10, t(0), t(1))], f"{root}/objects.parquet")
+    _listing(spark, [(f"p/{stem}.iso.xml", 1, t(0), t(2))], f"{root}/objects.parquet")
+    row, = delivery.delivery_stream(spark, root, fresh()).collect()
+    assert tuple(row) == (stem, t(2), 10, 1, False)
+
+
 def test_backlog_is_sent_when_the_limit_allows(spark, roots):
     # Made-up store listing for the test: two complete pairs at once, then an
     # unrelated file; a second run with a larger limit sends the backlog.
