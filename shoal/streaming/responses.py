@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoal import schemas
 from shoal.operators.delivery import decode_responses
 from shoal.session import run_dir
-
+from shoal.sources.tables import stream_path
 
 REPEATS = "30 days"
 
@@ -51,6 +51,6 @@ def run_response_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def response_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the responses table of ``root`` through the decoder; returns the output table."""
     out_dir = out_dir or run_dir(spark, "responses")
-    out = run_response_stream(spark, root, out_dir, glob="responses.parquet")
+    out = run_response_stream(spark, stream_path(root, "responses"), out_dir, glob="*")
     return spark.read.parquet(out).select(
         "shard", "seq", "arrival", "text", "valid", "status", "granule", "error_code")

@@ -29,6 +29,15 @@ def test_response_stream_matches_batch_decoding(spark, roots, scale):
                 ["shard", "seq"])
 
 
+def test_response_stream_reads_a_table_stored_as_a_folder(spark):
+    # Made-up response records for the test.
+    root = fresh()
+    rows = [("s1", i, t(i), b"{}") for i in range(4)]
+    spark.createDataFrame(rows, schemas.RESPONSES).repartition(2).write.parquet(f"{root}/responses.parquet")
+    got = responses.response_stream(spark, root, fresh()).select("shard", "seq").collect()
+    assert sorted(map(tuple, got)) == [r[:2] for r in rows]
+
+
 def test_response_stream_restart_has_no_gaps_or_repeats(spark):
     # Made-up response records for the test, one of them not valid UTF-8.
     rows = [("s1", i, t(i), json.dumps({"granule": f"ATL24_{i}.h5",
