@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from shoal.llm.common import keep, map_batches, read
 
@@ -52,14 +53,25 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector) without null, empty and zero vectors and those with null or
-    non-finite components."""
+    non-finite components.  Single-precision vectors stay so, as they take half the space."""
+    single = vectors.schema["vector"].dataType == ArrayType(FloatType())
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector")).where(
+    return vectors.select("vec_id", F.col("vector").cast(
+        "array<float>" if single else "array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite
         & F.exists("vector", lambda x: x != 0))
 
 
+def draw(vectors: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` of the distinct ``vectors``, chosen by their hash.
+
+    Rows beyond about ``sample`` are left out before any are sorted or sent.
+    """
+    order = F.xxhash64("vector")
+    return vectors.where(F.pmod(order, F.lit(max(1, vectors.count()))) < sample).orderBy(order).limit(sample)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int = 24,
             visit: float = 0.5, least: int = 2_000, sample: int = 20_000) -> DataFrame:
     """The ``k`` nearest vectors found for every query: query_id, rank, vec_id, score.
@@ -84,7 +96,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int
     order = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     entries = keep(rows.withColumn("n", order).where(F.col("n") <= k + 1).groupBy("vector").agg(
         F.sort_array(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
-    drawn = entries.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toArrow()["vector"]
+    drawn = draw(entries.select("vector"), sample).toArrow()["vector"]
     points = matrix(drawn.combine_chunks()) if len(drawn) else np.zeros((1, width))
     half = max(1, width // 2)
     books = [k_means(part, centroids) for part in (points[:, :half], points[:, half:])]
@@ -96,8 +108,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int
         return {"cell": pa.array(near[0] * len(books[1]) + near[1]), "vector": batch["vector"],
                 "ids": batch["ids"]}
 
-    index = keep(map_batches(entries, place, "cell long, vector array<double>, ids array<long>"),
-                 "index")
+    kind = entries.schema["vector"].dataType.simpleString()
+    index = keep(map_batches(entries, place, f"cell long, vector {kind}, ids array<long>"), "index")
     # One row per pair of centroids at most.
     held = {r["cell"]: r["count"] for r in index.groupBy("cell").count().collect()}
     enough = max(least, visit * sum(held.values()))
@@ -120,13 +132,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int
 
     wanted = keep(rows.join(queries.select("vec_id").distinct(), "vec_id"), "queries")
     asked = wanted.groupBy("vector").agg(F.min("vec_id").alias("asked"))
-    searches = map_batches(asked, visited, "cell long, asked long, vector array<double>")
+    # Few rows, but each becomes one per visited cell, so all tasks should share them.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searches = map_batches(asked.repartition(tasks, "asked"), visited,
+                           f"cell long, asked long, vector {kind}")
 
     def blocks(df: DataFrame, name: str, key: str) -> DataFrame:
         """Rows of a cell gathered into lists of about ``BLOCK``, however full the cell is."""
         size = df.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
         part = F.pmod(F.xxhash64(key), F.col("parts"))
-        return df.join(size, "cell").groupBy("cell", part.alias("part")).agg(
+        return df.join(F.broadcast(size), "cell").groupBy("cell", part.alias("part")).agg(
             F.collect_list(F.struct(key, "vector")).alias(name)).drop("part")
 
     def compare(batch: pa.RecordBatch) -> dict:
@@ -135,16 +150,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, centroids: int
             found, entries = found.values, entries.values
             x, y = matrix(found.field("vector")), matrix(entries.field("vector"))
             ids = entries.field("ids").to_pylist()
+            # Fast distances leave out what is clearly too far; the slack covers their rounding.
+            rough = distances(x, y)
+            slack = 1e-10 * ((x * x).sum(1).max() + (y * y).sum(1).max())
+            edge = np.partition(rough, k)[:, k] + slack if len(y) > k else np.full(len(x), np.inf)
             for q, asked in enumerate(found.field("asked").to_pylist()):
-                exact = np.sqrt(((y - x[q]) ** 2).sum(1))
-                edge = np.partition(exact, k)[k] if len(exact) > k else np.inf
-                near = sorted((exact[e], i) for e in np.flatnonzero(exact <= edge) for i in ids[e])
+                close = np.flatnonzero(~(rough[q] > edge[q]))
+                exact = np.sqrt(((y[close] - x[q]) ** 2).sum(1))
+                near = sorted((d, i) for d, e in zip(exact, close) for i in ids[e])
                 out += [(asked, i, float(d)) for d, i in near[:k + 1]]
         return {"asked": pa.array([r[0] for r in out], pa.int64()),
                 "vec_id": pa.array([r[1] for r in out], pa.int64()),
                 "score": pa.array([r[2] for r in out], pa.float64())}
 
-    pairs = blocks(searches, "searches", "asked").join(blocks(index, "entries", "ids"), "cell")
+    # The planner takes the searches to be as small as the queries they are made of, and would
+    # send them all through the driver.
+    pairs = blocks(searches, "searches", "asked").hint("merge").join(
+        blocks(index, "entries", "ids"), "cell")
     found = map_batches(pairs, compare, "asked long, vec_id long, score double")
 
     def best(df: DataFrame, by: str, n: int) -> DataFrame:

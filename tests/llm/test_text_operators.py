@@ -174,6 +174,23 @@ def test_neighbours_match_brute_force(spark):
                     if r.query_id == q] == near
 
 
+def test_neighbour_searches_are_not_broadcast(spark, capsys):
+    # Each query becomes a row per cell, so all searches together are too large for one process.
+    rng = random.Random(12)
+    df = spark.createDataFrame([(i, [rng.random() for _ in range(4)]) for i in range(300)],
+                               "vec_id long, vector array<double>")
+    neighbours.nearest(df, df.where("vec_id % 50 = 0"), k=5).explain()
+    plan = capsys.readouterr().out.splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join [cell#" in line
+                and any("searches#" in below for below in plan[:i]))
+    assert "SortMergeJoin" in plan[join]
+
+
+def test_neighbour_sample_is_bounded(spark):
+    df = spark.range(2000).selectExpr("array(double(id), 1D) AS vector")
+    assert 50 < neighbours.draw(df, 100).count() <= 100 and neighbours.draw(df, 5000).count() == 2000
+
+
 def test_licence_comes_from_the_nearest_folder(spark):
     mit, gpl = "Released under the MIT License.", \
         "This work is licensed under the GNU General Public License, version 3."
