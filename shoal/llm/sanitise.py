@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.llm.common import arrow_column, free_name, keep, map_batches, read
+from shoal.operators.dedupe import sized_broadcast
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -107,11 +108,12 @@ def revealing_terms(docs: DataFrame, generalise: float, remove: float) -> DataFr
     named = keep(named_entities(texts), "named-entities")
     copies = keep(texts.groupBy("digest").agg(F.count("*").alias("copies")), "text-copies")
     n = F.lit(float(max(2, copies.count())))
-    # The copies of a text share one vote on its words, so that no text is moved to
-    # find them.  Votes are summed before they are shuffled.
+    # The copies of a text share one vote on its words.  The texts that have copies are
+    # broadcast unless they are very many, so that no text is moved to find them.  Votes
+    # are summed before they are shuffled.
     vote = 1 / F.coalesce("copies", F.lit(1))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = (texts.join(copies.where("copies > 1"), "digest", "left")
+    terms = (texts.join(sized_broadcast(copies.where("copies > 1")), "digest", "left")
              .select(F.explode(words).alias("term"), vote.alias("vote")).groupBy("term")
              .agg(F.round(F.sum("vote")).alias("n_t")))
     # Entities that the same texts name are judged as one, so that a long list of

@@ -191,6 +191,20 @@ def test_neighbour_sample_is_bounded(spark):
     assert 50 < neighbours.draw(df, 100).count() <= 100 and neighbours.draw(df, 5000).count() == 2000
 
 
+def test_texts_are_not_moved_to_count_their_words(spark, monkeypatch, capsys):
+    kept = sanitise.keep
+    monkeypatch.setattr(sanitise, "keep", lambda df, label: (df.explain(), kept(df, label))[1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # An address made up for the test.
+        sanitise.revealing_terms(docs(spark, enumerate(["mail a@example.org", "two", "two"])), 0.6, 0.85)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_licence_comes_from_the_nearest_folder(spark):
     mit, gpl = "Released under the MIT License.", \
         "This work is licensed under the GNU General Public License, version 3."
