@@ -208,16 +208,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     rows, links = grow(sets.withColumn("home", F.col("rep")), range(depth)), None
     while True:
         rows = keep(rows, "nodes")
-        # Four draws per level, so that a document meets few different pivots.
-        draw = F.xxhash64("rep", F.pmod("node", F.lit(4)), F.lit(depth)).alias("draw")
-        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(
-            F.struct(draw, "rep", "home", "b0", "b1")).alias("pivot"))
+        # Most nodes hold one document, so only their sizes are counted for all.
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"))
         rows = keep(rows.join(nodes.where("n > 1"), "node"), "shared")
         small, large = rows.where(F.col("n") <= SMALL_NODE), rows.where(F.col("n") > SMALL_NODE)
         pairs = small.alias("x").join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (
             F.col("x.rep") < F.col("y.rep")) & (F.col("x.home") != F.col("y.home"))
             & close("x", "y")).select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-        stars = large.alias("x").where((F.col("home") != F.col("pivot.home")) & close("x", "pivot")) \
+        # Four draws per level, so that a document meets few different pivots.
+        draw = F.xxhash64("rep", F.pmod("node", F.lit(4)), F.lit(depth)).alias("draw")
+        pivots = large.groupBy("node").agg(F.min(F.struct(draw, "rep", "home", "b0", "b1")).alias("pivot"))
+        stars = large.join(pivots, "node").alias("x").where(
+            (F.col("home") != F.col("pivot.home")) & close("x", "pivot")) \
             .select(F.col("pivot.rep").alias("a"), F.col("rep").alias("b"))
         found = confirmed(pairs.union(stars), docs, words, percent)
         links = found if links is None else keep(links.union(found), "links")

@@ -60,3 +60,12 @@ def test_components_of_links_in_many_tasks(spark, monkeypatch):
         monkeypatch.setattr("shoal.llm.components.LINKS_A_TASK", at_once)
         got = {r.id: r.component for r in components(table).collect()}
         assert {k: got.get(k, k) for k in home} == home
+
+
+def test_only_large_nodes_carry_a_pivot(spark, monkeypatch):
+    kept, columns = near_duplicates.keep, {}
+    monkeypatch.setattr(near_duplicates, "keep", lambda df, label: (
+        columns.setdefault(label, df.columns), kept(df, label))[1])
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e")], "doc_id long, text string")
+    near_duplicates.near_duplicates(docs, words=2)
+    assert sorted(columns["shared"]) == ["b0", "b1", "home", "n", "node", "rep"]
