@@ -10,14 +10,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.llm.common import arrow_column, distinct, keep, map_batches, mix, read, \
-    shingle_hashes, spaced_words, word_hashes
+from shoal.llm.common import WORD, arrow_column, distinct, keep, map_batches, mix, \
+    read, shingle_hashes, spaced_words, word_hashes
 from shoal.llm.components import components
 
 COORDINATES = 128
 TREES = 12
 SMALL_NODE = 50
 BLOCK = 256
+# So many documents that are left in large nodes are compared with each other, in larger
+# blocks: fifty million comparisons of 128 bits at most, where branching on may take many steps.
+FEW, FEW_BLOCK = 10_000, 1024
 IDS_A_TASK = 500_000
 MORE_LEVELS = 3
 # Sixteenths of all nodes that branch on two tokens: on the levels that everybody takes,
@@ -144,6 +147,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 .select("a", "b"), "confirmed")
 
 
+def shared(one: np.ndarray, others: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many shingles a set shares with each of several sets, which stand one after
+    the other in ``others``."""
+    at = np.minimum(np.searchsorted(one, others), len(one) - 1)
+    return np.add.reduceat((one[at] == others).astype(np.int64), np.cumsum(size) - size)
+
+
 def linked_members(versus: DataFrame, members: DataFrame, texts: DataFrame, words: int,
                    percent: int) -> DataFrame:
     """Links (a, b) between documents and the components they may belong to.
@@ -172,10 +182,9 @@ def linked_members(versus: DataFrame, members: DataFrame, texts: DataFrame, word
         found = {}
         if all(sides):
             size = np.array([len(x) for _, x in sides[0]])
-            whole, starts = np.concatenate([x for _, x in sides[0]]), np.cumsum(size) - size
+            whole = np.concatenate([x for _, x in sides[0]])
             for rep, y in sides[1]:
-                at = np.minimum(np.searchsorted(y, whole), len(y) - 1)
-                both = np.add.reduceat((y[at] == whole).astype(np.int64), starts)
+                both = shared(y, whole, size)
                 for k in np.flatnonzero(100 * both >= percent * (size + len(y) - both)):
                     found.setdefault(sides[0][k][0], rep)
         return pa.table({"a": pa.array(found.keys(), pa.int64()),
@@ -186,6 +195,42 @@ def linked_members(versus: DataFrame, members: DataFrame, texts: DataFrame, word
                 "linked")
 
 
+def linked_rest(rest: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the similar ones of a few documents into their components.
+
+    ``rest`` holds (rep, home, b0, b1).  Every two documents of different components
+    whose one-bit MinHashes are close are compared in full.  The documents are dealt into
+    blocks, and a task holds the texts of two.
+    """
+    blocks = math.ceil(rest.count() / FEW_BLOCK) or 1
+    mine = F.pmod(F.xxhash64("rep"), F.lit(blocks))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(rest, "rep") \
+        .withColumn("digest", F.xxhash64("text")).dropDuplicates(["rep", "b0", "b1", "digest"])
+    rows = texts.withColumn("block", mine).withColumn("other", other).withColumns({
+        "left": F.least("block", "other"), "right": F.greatest("block", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        rep, home, block, left, right = (table[c].to_numpy().copy() for c in (
+            "rep", "home", "block", "left", "right"))
+        b0, b1 = (table[c].to_numpy().view(np.uint64) for c in ("b0", "b1"))
+        sets = [shingle_set(text, words) for text in table["text"].to_pylist()]
+        size, found = np.array([len(x) for x in sets]), []
+        for k in np.flatnonzero(block == right):
+            bits = np.bitwise_count(b0 ^ b0[k]) + np.bitwise_count(b1 ^ b1[k])
+            near = np.flatnonzero((bits <= MAX_BITS) & (block == left) & (home != home[k]))
+            if len(near):
+                both = shared(sets[k], np.concatenate([sets[i] for i in near]), size[near])
+                for i in near[100 * both >= percent * (size[near] + size[k] - both)]:
+                    if home[i] != home[k]:
+                        found.append((rep[i], rep[k]))
+                        home[home == home[i]] = home[k]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return keep(rows.groupBy("left", "right").applyInArrow(compare, "a long, b long"), "linked")
+
+
 def at_home(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add the component that each ``rep`` belongs to as far as ``links`` tell."""
     joined = components(links).select(F.col("id").alias("rep"), "component")
@@ -201,7 +246,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
     pairs are compared.  In a large one everybody is compared with a pivot.
     Where that joins half of the node or more into one component, the others are
     compared with that whole component and then go on among themselves; other
-    large nodes branch on, ``MORE_LEVELS`` at a time.
+    large nodes branch on, ``MORE_LEVELS`` at a time.  Once only ``FEW`` documents
+    are left in large nodes, these are compared with each other.
     """
     sets = sets.select(F.col("doc_id").alias("rep"), "minhash", "b0", "b1")
     depth = max(2, math.ceil(math.log10(max(10, sets.count())) * 0.6))
@@ -229,7 +275,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) ->
         homes = rest.groupBy("node", "home").agg(F.count("*").alias("c"))
         tops = homes.groupBy("node").agg(F.max(F.struct("c", F.col("home").alias("top"))).alias("m"))
         rest = keep(rest.join(tops.select("node", "m.*"), "node").where("c < n"), "large")
-        left = rest.select("rep").distinct()
+        few = keep(rest.select("rep", "home", "b0", "b1").distinct(), "rest")
+        if few.count() <= FEW:
+            return links.union(linked_rest(few, docs, words, percent))
+        left = few.select("rep").distinct()
         sets = keep(sets.join(left, "rep", "left_semi"), "sets")
         docs = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
             left.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "texts")
@@ -264,7 +313,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .select("doc_id", "rep"), "members")
     heads = members.where("doc_id = rep").select("doc_id").distinct()
     sets = usable.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "set_key"])
-    links = similar_sets(docs, keep(sets, "sets"), words, percent)
+    # A repeated doc_id may have a text without words, which is compared with nothing.
+    worded = docs.where(F.col("text").rlike(WORD))
+    links = similar_sets(worded, keep(sets, "sets"), words, percent)
     # A repeated doc_id with several texts ties their classes together.
     twice = members.where("doc_id != rep").join(heads, "doc_id", "left_semi") \
         .select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))

@@ -48,6 +48,39 @@ def test_texts_that_share_half_of_theirs(spark):
     assert sum(i != c for i, c in enumerate(want)) >= 30
 
 
+def test_many_texts_just_under_the_threshold_are_settled_at_once(spark, monkeypatch):
+    rng = random.Random(8)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage = words(90)
+    texts = [passage + words(12) for _ in range(110)]
+    for text in [*texts[:9], *texts[:1] * 110]:  # near copies: few of some texts, many of one
+        copy = list(text)
+        copy[rng.randrange(102)] = words(1)[0]
+        texts.append(copy)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    want = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if want[a] != want[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((want[a], want[b]))
+            want = [low if home == high else home for home in want]
+    assert len(set(want)) == 110
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(0, None), (1, " "), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept, labels = near_duplicates.keep, []
+    monkeypatch.setattr(near_duplicates, "keep", lambda df, label: (
+        labels.append(label), kept(df, label))[1])
+    monkeypatch.setattr(near_duplicates, "FEW_BLOCK", 64)
+    for few in (near_duplicates.FEW, 200):  # all at once, and after branching on
+        monkeypatch.setattr(near_duplicates, "FEW", few)
+        labels.clear()
+        got = near_duplicates.near_duplicates(docs, words=2).collect()
+        assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
+        assert (labels.count("nodes") == 1) == (few > len(texts))
+
+
 def test_components_of_links_in_many_tasks(spark, monkeypatch):
     rng = random.Random(7)
     links = [(i, i + 1) for i in range(60)] + [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(90)]
